@@ -10,40 +10,60 @@ re-delivered files add no rows, so loading files again changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmatch.plans.upsert import ORDER_COLUMNS, merge_orders
 from tillmatch.sources.tables import SCHEMAS
 from tillmatch.streaming.file_loads import load_new_files, run_file_stream
 
 
+VERSION_COL = "version"
+
+
 class CurrentOrders:
+    """The current-orders table under ``root``: one partition per version
+    (``version=<batch id>``), each a complete table. A version appears only
+    once its write commits, so a crash mid-batch leaves the previous one
+    current."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self) -> list[int]:
-        markers = self.spark.read.format("binaryFile").option("pathGlobFilter", "_SUCCESS")
+    @property
+    def versions_path(self) -> str:
+        return f"{self.root}/versions"
+
+    def _all_versions(self) -> DataFrame | None:
         try:
-            paths = markers.option("recursiveFileLookup", "true").load(f"{self.root}/versions").select("path").collect()
+            return self.spark.read.parquet(self.versions_path)
         except Exception as err:  # no version written yet
-            if "PATH_NOT_FOUND" in str(err):
-                return []
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
             raise
-        return sorted({int(p.path.rstrip("/").split("/")[-2]) for p in paths})
 
-    def version_path(self, batch_id: int) -> str:
-        return f"{self.root}/versions/{batch_id:010d}"
-
-    def previous(self, batch_id: int) -> DataFrame | None:
-        earlier = [v for v in self._versions() if v < batch_id]
-        if not earlier:
+    def _latest(self, before: int | None = None) -> DataFrame | None:
+        versions = self._all_versions()
+        if versions is None:
+            return None
+        if before is not None:
+            versions = versions.where(F.col(VERSION_COL) < before)
+        # partition values only: Spark answers this from the folder listing
+        latest = versions.select(F.max(VERSION_COL)).first()[0]
+        if latest is None:
             return None
-        return self.spark.read.parquet(self.version_path(earlier[-1]))
+        return versions.where(F.col(VERSION_COL) == latest).select(*ORDER_COLUMNS)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         fresh = load_new_files(batch, batch_id, f"{self.root}/loaded")
-        merged = merge_orders(self.previous(batch_id), fresh)
-        merged.write.mode("overwrite").parquet(self.version_path(batch_id))
+        merged = merge_orders(self._latest(before=batch_id), fresh)
+        (
+            merged.withColumn(VERSION_COL, F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(VERSION_COL)
+            .parquet(self.versions_path)
+        )
 
     def ingest(self, landing: str, files_per_batch: int | None = None) -> None:
         run_file_stream(
@@ -51,7 +71,7 @@ class CurrentOrders:
         )
 
     def current(self) -> DataFrame:
-        versions = self._versions()
-        if not versions:
+        latest = self._latest()
+        if latest is None:
             return self.spark.createDataFrame([], SCHEMAS["delivery_orders"])
-        return self.spark.read.parquet(self.version_path(versions[-1])).select(*ORDER_COLUMNS)
+        return latest

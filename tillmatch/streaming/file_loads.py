@@ -81,6 +81,17 @@ def loaded_rows(spark: SparkSession, target: str, schema: T.StructType | None =
     return df.select(*schema.fieldNames()) if schema is not None else df
 
 
+def stream_path(landing: str) -> str:
+    """The path a file stream reads. A stream source takes a folder or a glob;
+    a folder is read whole, and a single file is named as a one-item glob
+    (``{name}``) so the same loader serves both."""
+    landing = landing.rstrip("/")
+    if any(ch in landing for ch in "*?[{"):
+        return landing
+    parent, _, name = landing.rpartition("/")
+    return f"{parent}/{{{name}}}"
+
+
 def run_file_stream(
     spark: SparkSession,
     landing: str,
@@ -96,7 +107,7 @@ def run_file_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     query = (
-        reader.load(landing)
+        reader.load(stream_path(landing))
         .writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillmatch.functions.money import MONEY
 from tillmatch.operators import layouts
 from tillmatch.sources.tables import SCHEMAS
-from tillmatch.streaming.file_loads import BATCH_COL, write_batch_partition
+from tillmatch.streaming.file_loads import BATCH_COL, stream_path, write_batch_partition
 
 TOTAL_COLUMNS = ["store", "day", "platform_total", "orders"]
 
@@ -46,7 +46,7 @@ def run_platform_totals(
     reader = spark.readStream.schema(SCHEMAS["delivery_orders"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    totals = running_totals(reader.parquet(landing), directory)
+    totals = running_totals(reader.parquet(stream_path(landing)), directory)
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
         write_batch_partition(changed.select(*TOTAL_COLUMNS), f"{root}/changes", batch_id)
