@@ -9,8 +9,8 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillmatch.operators.pairing import amount_order, pair_ranked, sequence_order
-from tillmatch.operators.ranking import rank_or_default, rank_within
+from tillmatch.operators.pairing import amount_order, pair_ranked, rank_side, sequence_order
+from tillmatch.operators.ranking import rank_within
 
 
 def orders(spark, n=600, seed=7):
@@ -56,10 +56,10 @@ def test_undated_rows_get_the_default_rank_and_never_pair(spark):
         [("s", "d1", Decimal("5.00"), "q", 1), ("s", "d1", Decimal("2.00"), "q", 2), ("s", None, Decimal("4.00"), "q", 3)],
         "store string, day string, amount decimal(18,2), source_file string, row_no bigint",
     )
-    left = rank_or_default(pos, ["store", "day"], amount_order(), "rank", 0).select(
-        F.col("store").alias("p_store"), F.col("day").alias("p_day"), F.col("rank").alias("p_rank"), F.col("amount").alias("p_amount"))
-    right = rank_or_default(plat, ["store", "day"], amount_order(), "rank", 0).select(
-        F.col("store").alias("f_store"), F.col("day").alias("f_day"), F.col("rank").alias("f_rank"), F.col("amount").alias("f_amount"))
+    left = rank_side(pos, amount_order(), "rank", 0).renamed(
+        {"store": "p_store", "day": "p_day", "rank": "p_rank", "amount": "p_amount"})
+    right = rank_side(plat, amount_order(), "rank", 0).renamed(
+        {"store": "f_store", "day": "f_day", "rank": "f_rank", "amount": "f_amount"})
     pairs = pair_ranked(left, right, ["p_store", "p_day", "p_rank"], ["f_store", "f_day", "f_rank"]).collect()
     both = [p for p in pairs if p.p_amount is not None and p.f_amount is not None]
     assert len(pairs) == 5

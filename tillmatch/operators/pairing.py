@@ -5,18 +5,19 @@ its (store, day) and equal positions are paired by a full outer join on
 (store, day, position). Leftovers of the longer side stay one-sided. Each
 (store, day, position) key is unique per side, so the join spreads evenly no
 matter how many orders one store-day holds. Rows without a day are never
-paired: they are set aside before the join (a null key would gather them in
-one task) and added back as one-sided rows.
+paired: they are set aside before the ranking (a null key would gather them
+in one task) and added back as one-sided rows after the join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmatch.operators.ranking import rank_or_default
+from tillmatch.operators.ranking import rank_within
 
 
 def amount_order(amount: str = "amount") -> list[Column]:
@@ -39,34 +40,53 @@ def prefixed(df: DataFrame, renames: dict[str, str]) -> DataFrame:
     return df.select(*[F.col(src).alias(dst) for src, dst in renames.items()])
 
 
+@dataclass(frozen=True)
+class RankedSide:
+    """One side of a pairing: ``dated`` rows numbered within their group, and
+    ``undated`` rows (a group key missing) carrying the default rank. The two
+    stay apart until the pairs are assembled, so the ranking and the join
+    each run once over the dated rows and never see the undated ones."""
+
+    dated: DataFrame
+    undated: DataFrame
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> RankedSide:
+        return RankedSide(step(self.dated), step(self.undated))
+
+    def renamed(self, renames: dict[str, str]) -> RankedSide:
+        return self.transform(lambda df: prefixed(df, renames))
+
+    def rows(self) -> DataFrame:
+        return self.dated.unionByName(self.undated)
+
+
 def rank_side(
     df: DataFrame,
     order: Sequence[Column],
     rank_col: str,
     undated_rank: int | None,
     keys: Sequence[str] = ("store", "day"),
-) -> DataFrame:
-    return rank_or_default(df, list(keys), order, rank_col, undated_rank)
+) -> RankedSide:
+    """Number the rows of ``df`` 1..n within each group of ``keys`` in
+    ``order``; rows with a missing key get ``undated_rank`` (0 or null)."""
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    ranked = rank_within(df.where(present), list(keys), order, rank_col)
+    rest = df.where(~present).withColumn(rank_col, F.lit(undated_rank).cast("bigint"))
+    return RankedSide(ranked, rest)
 
 
 def pair_ranked(
-    left: DataFrame,
-    right: DataFrame,
+    left: RankedSide,
+    right: RankedSide,
     left_keys: Sequence[str],
     right_keys: Sequence[str],
 ) -> DataFrame:
-    """Full outer join of two ranked sides on (store, day, rank); rows with a
-    null key on either side are kept as one-sided rows, never matched."""
-
-    def keyed(df: DataFrame, keys: Sequence[str]) -> Column:
-        cond = F.lit(True)
-        for k in keys:
-            cond = cond & F.col(k).isNotNull()
-        return cond
-
-    lk, rk = keyed(left, left_keys), keyed(right, right_keys)
-    on = [left[a] == right[b] for a, b in zip(left_keys, right_keys)]
-    paired = left.where(lk).join(right.where(rk), on, "full")
-    return paired.unionByName(left.where(~lk), allowMissingColumns=True).unionByName(
-        right.where(~rk), allowMissingColumns=True
+    """Full outer join of the dated rows of two ranked sides on (store, day,
+    rank); the undated rows of both sides are added as one-sided rows."""
+    on = [left.dated[a] == right.dated[b] for a, b in zip(left_keys, right_keys)]
+    paired = left.dated.join(right.dated, on, "full")
+    return paired.unionByName(left.undated, allowMissingColumns=True).unionByName(
+        right.undated, allowMissingColumns=True
     )

@@ -111,21 +111,3 @@ def _rank_hot_groups(
         ),
     )
     return expanded.select(*columns, (F.col("_first") + F.col("_k")).cast("bigint").alias(rank_col))
-
-
-def rank_or_default(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    rank_col: str,
-    undated_rank: int | None,
-    **kwargs,
-) -> DataFrame:
-    """Ranks for rows whose keys are all present; the others get ``undated_rank``
-    (0 or null) and are never ranked against each other."""
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    ranked = rank_within(df.where(present), keys, order, rank_col, **kwargs)
-    rest = df.where(~present).withColumn(rank_col, F.lit(undated_rank).cast("bigint"))
-    return ranked.unionByName(rest)

@@ -19,7 +19,7 @@ from tillmatch.functions.text import equal_or_false, match_key, reference_pieces
 from tillmatch.functions.timefmt import minutes_between
 from tillmatch.operators import layouts
 from tillmatch.operators.joins import broadcast_if_small
-from tillmatch.operators.pairing import amount_order, pair_ranked, prefixed, rank_side, sequence_order
+from tillmatch.operators.pairing import RankedSide, amount_order, pair_ranked, rank_side, sequence_order
 from tillmatch.operators.totals import daily_totals, side_totals
 from tillmatch.plans.inputs import require_inputs
 from tillmatch.sources.tables import LEDGER_INPUTS, read_table
@@ -171,7 +171,7 @@ def ledger_summary_from_pairs(inputs: LedgerInputs, strategy: str = "amount") ->
 # ------------------------------------------------------------------ pairing
 
 
-def ranked_sides(inputs: LedgerInputs, strategy: str) -> tuple[DataFrame, DataFrame]:
+def ranked_sides(inputs: LedgerInputs, strategy: str) -> tuple[RankedSide, RankedSide]:
     """Both sides numbered within (store, day); undated rows get rank 0."""
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown pairing strategy {strategy!r}; use one of {STRATEGIES}")
@@ -185,18 +185,24 @@ def ranked_sides(inputs: LedgerInputs, strategy: str) -> tuple[DataFrame, DataFr
 def ledger_pairs(inputs: LedgerInputs, strategy: str = "amount") -> DataFrame:
     """Order pairs with every audit column, plus each side's file position."""
     pos, platform = ranked_sides(inputs, strategy)
+    # Ids of mapped orders with a cancellation reason. Their number grows with
+    # the data, so no broadcast is forced: adaptive execution measures the
+    # distinct ids once they are aggregated and turns the join into a
+    # broadcast join only when they fit under its threshold.
     cancelled_ids = cancelled_orders(inputs).select(c("order_id").alias("_cancelled_id")).distinct()
-    platform = platform.join(
-        cancelled_ids, platform["order_id"] == cancelled_ids["_cancelled_id"], "left"
-    ).withColumn("_cancelled", c("_cancelled_id").isNotNull())
+    platform = platform.transform(
+        lambda df: df.join(cancelled_ids, df["order_id"] == cancelled_ids["_cancelled_id"], "left").withColumn(
+            "_cancelled", c("_cancelled_id").isNotNull()
+        )
+    )
 
-    pos = prefixed(pos, {
+    pos = pos.renamed({
         "store": "pos_store", "ts": "pos_ts", "day": "pos_day", "time": "pos_time",
         "order_type": "order_type", "status": "pos_status", "order_id": "pos_order_id",
         "customer": "customer", "phone": "phone", "amount": "pos_amount", "comments": "comments",
         "order_ref": "order_ref", "rank": "pos_rank", "source_file": "pos_source_file", "row_no": "pos_row_no",
     })
-    platform = prefixed(platform, {
+    platform = platform.renamed({
         "store": "platform_store", "store_name": "store_name", "ts": "platform_ts", "day": "platform_day",
         "time": "platform_time", "order_id": "platform_order_id", "amount": "platform_amount",
         "rank": "platform_rank", "_cancelled": "is_cancelled", "source_file": "platform_source_file",
@@ -314,8 +320,8 @@ def ranks(inputs: LedgerInputs, strategy: str) -> DataFrame:
     """The rank each order takes in the pairing, both sides stacked."""
     pos, platform = ranked_sides(inputs, strategy)
     cols = ["store", "day", "order_id", "amount", "source_file", "row_no", "rank"]
-    return pos.select(F.lit("pos").alias("side"), *cols).unionByName(
-        platform.select(F.lit("platform").alias("side"), *cols)
+    return pos.rows().select(F.lit("pos").alias("side"), *cols).unionByName(
+        platform.rows().select(F.lit("platform").alias("side"), *cols)
     )
 
 

@@ -17,7 +17,7 @@ from tillmatch.functions.money import MONEY, classify_variance, pair_variance, z
 from tillmatch.functions.text import STORE_SUFFIX, file_stem, match_key
 from tillmatch.operators import layouts
 from tillmatch.operators.footers import drop_file_footers
-from tillmatch.operators.pairing import amount_order, pair_ranked, prefixed, rank_side
+from tillmatch.operators.pairing import amount_order, pair_ranked, rank_side
 from tillmatch.operators.totals import daily_totals
 from tillmatch.plans.inputs import require_inputs
 from tillmatch.sources.tables import TENDER_INPUTS, read_table
@@ -117,12 +117,12 @@ def tender_pairs(inputs: TenderInputs) -> DataFrame:
     platform order of each store-day; undated rows stay unpaired with no rank."""
     pos = rank_side(platform_tenders(inputs), amount_order(), "rank", None)
     platform = rank_side(active_export_orders(inputs), amount_order(), "rank", None)
-    pos = prefixed(pos, {
+    pos = pos.renamed({
         "store": "pos_store", "employee": "employee", "ts": "pos_ts", "day": "pos_day", "time": "pos_time",
         "order_id": "pos_order_id", "amount": "pos_amount", "rank": "pos_rank",
         "source_file": "pos_source_file", "row_no": "pos_row_no",
     })
-    platform = prefixed(platform, {
+    platform = platform.renamed({
         "store": "platform_store", "status": "platform_status", "ts": "platform_ts", "day": "platform_day",
         "time": "platform_time", "order_id": "platform_order_id", "amount": "platform_amount",
         "rank": "platform_rank", "source_file": "platform_source_file", "row_no": "platform_row_no",
