@@ -292,27 +292,54 @@ def ledger_sequence_report(inputs: LedgerInputs) -> DataFrame:
     detail = ledger_detail(inputs, "sequence")
     on = (c("store") == c("summary_store")) & (c("day") == c("summary_day"))
     with_summary = detail.join(summary, on, "left")
-    detail_days = detail.where(c("store").isNotNull() & c("day").isNotNull()).select("store", "day").distinct()
+    # The dated store-days of the detail are those with a dated order on
+    # either side: taken from one aggregation, not from the pairs again.
+    detail_days = side_counts(inputs).select("store", "day")
     orphans = summary.join(detail_days, on, "left_anti")
     out = with_summary.unionByName(orphans, allowMissingColumns=True)
     return out.select(*[f"summary_{col}" for col in SUMMARY_COLUMNS], *detail_columns("sequence"))
 
 
-def daily_pair_variance(inputs: LedgerInputs, strategy: str = "amount") -> DataFrame:
-    """Per store-day of the pairing: summed difference and pair counts by kind."""
-    pairs = ledger_pairs(inputs, strategy).where(c("store").isNotNull() & c("day").isNotNull())
-    pos = c("pos_source_file").isNotNull()
-    platform = c("platform_source_file").isNotNull()
-
-    def count_if(cond):
-        return F.count(F.when(cond, F.lit(1))).cast("bigint")
-
-    return pairs.groupBy("store", "day").agg(
-        money_sum(c("variance")).alias("variance"),
-        F.count(F.lit(1)).cast("bigint").alias("pairs"),
-        count_if(pos & platform).alias("two_sided"),
-        count_if(pos & ~platform).alias("pos_only"),
-        count_if(~pos & platform).alias("platform_only"),
+def daily_pair_variance(inputs: LedgerInputs) -> DataFrame:
+    """Per store-day of the pairing: summed difference and pair counts by kind.
+
+    Pairs are made by position, so a store-day with p POS rows and q platform
+    rows holds max(p, q) pairs, min(p, q) of them two-sided, and its summed
+    differences equal the POS total minus the platform total. That holds for
+    either ranking, so the figures come from one aggregation of both sides
+    (combined map-side) instead of ranking and joining every order.
+    """
+    counts = side_counts(inputs)
+    p, q = c("pos_rows"), c("platform_rows")
+    return counts.select(
+        "store", "day",
+        pair_variance(c("pos_total"), c("platform_total")).alias("variance"),
+        F.greatest(p, q).alias("pairs"),
+        F.least(p, q).alias("two_sided"),
+        (p - F.least(p, q)).alias("pos_only"),
+        (q - F.least(p, q)).alias("platform_only"),
+    )
+
+
+def side_counts(inputs: LedgerInputs) -> DataFrame:
+    """Per dated store-day: each side's total and row count (0 when absent)."""
+    sides = completed_tickets(inputs).select("store", "day", "amount", F.lit("pos").alias("side")).unionByName(
+        active_orders(inputs).select("store", "day", "amount", F.lit("platform").alias("side"))
+    )
+
+    def rows_of(side):
+        return F.count(F.when(c("side") == F.lit(side), F.lit(1))).cast("bigint")
+
+    def total_of(side):
+        return money_sum(F.when(c("side") == F.lit(side), c("amount")))
+
+    return (
+        sides.where(c("store").isNotNull() & c("day").isNotNull())
+        .groupBy("store", "day")
+        .agg(
+            total_of("pos").alias("pos_total"), total_of("platform").alias("platform_total"),
+            rows_of("pos").alias("pos_rows"), rows_of("platform").alias("platform_rows"),
+        )
     )
 
 
@@ -330,9 +357,12 @@ def ref_mismatch_pairs(inputs: LedgerInputs) -> DataFrame:
     whether that order is paired elsewhere in the same store-day."""
     pairs = ledger_pairs(inputs, "amount")
     suspects = pairs.where(c("pos_source_file").isNotNull() & c("order_ref").isNotNull() & ~c("ref_matches"))
+    # Every dated active order sits in exactly one pair of its own store-day,
+    # so the ids paired in a store-day are read off the platform side.
     in_day = (
-        pairs.where(c("platform_order_id").isNotNull() & c("store").isNotNull() & c("day").isNotNull())
-        .select(c("store").alias("d_store"), c("day").alias("d_day"), c("platform_order_id").alias("d_id"))
+        active_orders(inputs)
+        .where(c("order_id").isNotNull() & c("store").isNotNull() & c("day").isNotNull())
+        .select(c("store").alias("d_store"), c("day").alias("d_day"), c("order_id").alias("d_id"))
         .distinct()
     )
     on = (c("store") == c("d_store")) & (c("day") == c("d_day")) & (c("order_ref") == c("d_id"))
