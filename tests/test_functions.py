@@ -109,3 +109,9 @@ def test_minutes_between_truncates_toward_zero(spark):
     ]
     got = values(spark, rows, "a timestamp_ntz, b timestamp_ntz", timefmt.minutes_between(F.col("a"), F.col("b")))
     assert got == [14, -1, 0]
+
+
+def test_round_money_rounds_half_to_even(spark):
+    raw = [Decimal("0.125"), Decimal("0.135"), Decimal("-0.125"), Decimal("2.999")]
+    got = values(spark, [(v,) for v in raw], "v decimal(18,3)", money.round_money(F.col("v")))
+    assert got == [Decimal("0.12"), Decimal("0.14"), Decimal("-0.12"), Decimal("3.00")]

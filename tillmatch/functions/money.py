@@ -51,6 +51,12 @@ def parse_locale_amount(c: Column) -> Column:
     return F.replace(F.replace(c, F.lit("."), F.lit("")), F.lit(","), F.lit(".")).try_cast(MONEY)
 
 
+def round_money(c: Column) -> Column:
+    """Round to cents, half to even (banker's rounding), as the spreadsheets
+    round their floating-point totals; ``F.round`` would round half up."""
+    return F.bround(c, 2).cast(MONEY)
+
+
 def zero_if_null(c: Column) -> Column:
     return F.coalesce(c, F.lit(0).cast(MONEY))
 

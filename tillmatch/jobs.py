@@ -170,6 +170,11 @@ def multi_line_ledger_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.multi_line_ledger_days(L.read_ledger_inputs(spark, data_dir, check=False))
 
 
+def monthly_store_residual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and month: ledger, platform and POS totals and the gaps between them."""
+    return L.monthly_store_residual(L.read_ledger_inputs(spark, data_dir, check=False))
+
+
 def odd_ledger_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.odd_ledger_references(L.read_ledger_inputs(spark, data_dir, check=False))
 
@@ -212,6 +217,11 @@ def tender_cancelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, path, TD.CANCELLED_COLUMNS)
 
 
+def tender_pair_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store-day: tender pairs flagged as surplus, shortfall or within tolerance."""
+    return TD.tender_pair_labels(TD.read_tender_inputs(spark, data_dir, check=False))
+
+
 def tender_missing_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return TD.tender_missing_stores(TD.read_tender_inputs(spark, data_dir, check=False))
 

@@ -476,3 +476,36 @@ def odd_ledger_references(inputs: LedgerInputs) -> DataFrame:
         reference_pieces(c("reference")).alias("tokens"),
         reference_store(c("reference")).alias("store"),
     ).where(c("tokens") != 2)
+
+
+def monthly_store_residual(inputs: LedgerInputs) -> DataFrame:
+    """Per store code and month: what the ledger settled, what the platform
+    sold and what the till rang up, with the two gaps an accountant closes a
+    month on: ledger minus platform (fees and adjustments) and POS minus
+    platform (orders the systems disagree on). Dated rows with a store only;
+    one aggregation over the three sources, combined map-side."""
+    def part(df, amount, source):
+        return df.where(c("store").isNotNull() & c("day").isNotNull()).select(
+            "store", F.trunc("day", "month").alias("month"), c(amount).alias("amount"), F.lit(source).alias("source")
+        )
+
+    rows = (
+        part(settlement_lines(inputs), "ledger_amount", "ledger")
+        .unionByName(part(active_orders(inputs), "amount", "platform"))
+        .unionByName(part(completed_tickets(inputs), "amount", "pos"))
+    )
+
+    def total_of(source):
+        return money_sum(F.when(c("source") == F.lit(source), c("amount")))
+
+    totals = rows.groupBy("store", "month").agg(
+        F.count(F.when(c("source") == F.lit("ledger"), F.lit(1))).cast("bigint").alias("ledger_lines"),
+        total_of("ledger").alias("ledger_total"),
+        total_of("platform").alias("platform_total"),
+        total_of("pos").alias("pos_total"),
+    )
+    return totals.select(
+        "*",
+        (c("ledger_total") - c("platform_total")).cast(MONEY).alias("fee_gap"),
+        (c("pos_total") - c("platform_total")).cast(MONEY).alias("till_gap"),
+    )

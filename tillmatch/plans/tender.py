@@ -13,7 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmatch.functions.money import MONEY, classify_variance, pair_variance, zero_if_null
+from tillmatch.functions.money import (
+    MONEY,
+    NEUTRAL_LABEL,
+    SHORTFALL_LABEL,
+    SURPLUS_LABEL,
+    classify_variance,
+    money_sum,
+    pair_variance,
+    zero_if_null,
+)
 from tillmatch.functions.text import STORE_SUFFIX, file_stem, match_key
 from tillmatch.operators import layouts
 from tillmatch.operators.footers import drop_file_footers
@@ -187,3 +196,22 @@ def tender_platform_only_days(inputs: TenderInputs) -> DataFrame:
     """Store-days with active platform sales but no platform-tender payment."""
     pos_days = daily_tender_totals(inputs).select("store", "day")
     return daily_export_totals(inputs).join(pos_days, ["store", "day"], "left_anti")
+
+
+def tender_pair_labels(inputs: TenderInputs) -> DataFrame:
+    """Per store-day of the tender pairing: how many pairs the audit labels a
+    surplus (SOBRANTE), a shortfall (FALTANTE) or within tolerance (NA), and
+    their summed difference, so a reviewer can go straight to the days with
+    the most flagged pairs. Pairs without a store or day are left out."""
+    pairs = tender_pairs(inputs).where(c("store").isNotNull() & c("day").isNotNull())
+
+    def labelled(label):
+        return F.count(F.when(c("label") == F.lit(label), F.lit(1))).cast("bigint")
+
+    return pairs.groupBy("store", "day").agg(
+        F.count(F.lit(1)).cast("bigint").alias("pairs"),
+        labelled(SURPLUS_LABEL).alias("surplus_pairs"),
+        labelled(SHORTFALL_LABEL).alias("shortfall_pairs"),
+        labelled(NEUTRAL_LABEL).alias("within_tolerance"),
+        money_sum(c("variance")).alias("variance"),
+    )
