@@ -4,7 +4,9 @@ hand-made files. Names, amounts and people below are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
+import zipfile
 from decimal import Decimal
 
 import pyarrow as pa
@@ -156,3 +158,14 @@ def test_input_checks_name_the_unusable_input(spark, tmp_path):
         require_inputs(spark, folder, ["store_directory"])
     with pytest.raises(InputError, match="pos_tickets does not exist"):
         require_inputs(spark, folder, ["pos_tickets"])
+
+
+def test_long_tables_continue_on_further_sheets(spark, tmp_path):
+    detail = spark.createDataFrame([("1033", i) for i in range(7)], "store string, n bigint")
+    manifest = write_store_workbooks([Sheet("DETALLE", detail, "store", rank_col="n")], str(tmp_path / "books"),
+                                     max_sheet_rows=3).collect()
+    assert [(m.store, m.sheet, m.rows) for m in manifest] == [("1033", "DETALLE", 7)]
+    with open(manifest[0].path.removeprefix("file:"), "rb") as f:
+        content = f.read()
+    names = zipfile.ZipFile(io.BytesIO(content)).read("xl/workbook.xml").decode()
+    assert all(f'name="{n}"' in names for n in ["DETALLE", "DETALLE (2)", "DETALLE (3)", "DETALLE (4)"])

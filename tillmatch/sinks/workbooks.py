@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillmatch.sinks.xlsx import WorkbookWriter
+from tillmatch.sinks.xlsx import MAX_SHEET_ROWS, WorkbookWriter
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -56,6 +56,12 @@ def workbook_name(store: str | None) -> str:
     return "store=" + urllib.parse.quote(store, safe="") + ".xlsx"
 
 
+def continued_name(name: str, part: int) -> str:
+    """Name of the ``part``-th sheet of a table, within the 31-character limit."""
+    suffix = f" ({part})"
+    return name[: 31 - len(suffix)] + suffix
+
+
 def _stacked(sheets: Sequence[Sheet]) -> DataFrame:
     parts = []
     for index, sheet in enumerate(sheets):
@@ -79,8 +85,18 @@ def _stacked(sheets: Sequence[Sheet]) -> DataFrame:
     return out
 
 
-def write_store_workbooks(sheets: Sequence[Sheet], root: str, partitions: int | None = None) -> DataFrame:
-    """Write one workbook per store under ``root`` and return the manifest."""
+def write_store_workbooks(
+    sheets: Sequence[Sheet],
+    root: str,
+    partitions: int | None = None,
+    max_sheet_rows: int = MAX_SHEET_ROWS,
+) -> DataFrame:
+    """Write one workbook per store under ``root`` and return the manifest.
+
+    A sheet holds at most ``max_sheet_rows`` rows, its header included (the
+    format's own limit by default); a table with more rows for one store
+    continues on sheets named ``<name> (2)``, ``<name> (3)`` and so on, and
+    the manifest still counts it under its own name."""
     stacked = _stacked(sheets)
     spark = stacked.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -96,7 +112,10 @@ def write_store_workbooks(sheets: Sequence[Sheet], root: str, partitions: int |
     def write(batches):
         fs, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
         fs.create_dir(base, recursive=True)
-        state = {"store": None, "open": False, "writer": None, "stream": None, "sheet": None, "counts": {}}
+        state = {
+            "store": None, "open": False, "writer": None, "stream": None, "sheet": None, "counts": {},
+            "in_sheet": 0, "part": 1,
+        }
         manifest = []
 
         def close_store():
@@ -118,8 +137,13 @@ def write_store_workbooks(sheets: Sequence[Sheet], root: str, partitions: int |
                 sheet_index = int(sheet_index)
                 if state["sheet"] != sheet_index:
                     state["writer"].start_sheet(names[sheet_index], headers[sheet_index])
-                    state["sheet"] = sheet_index
+                    state.update(sheet=sheet_index, in_sheet=1, part=1)
                     state["counts"][sheet_index] = 0
+                elif state["in_sheet"] >= max_sheet_rows:
+                    state["part"] += 1
+                    state["writer"].start_sheet(continued_name(names[sheet_index], state["part"]), headers[sheet_index])
+                    state["in_sheet"] = 1
+                state["in_sheet"] += 1
                 values = json.loads(row)
                 state["writer"].write_row([values.get(col) for col in headers[sheet_index]])
                 state["counts"][sheet_index] += 1
