@@ -1,9 +1,11 @@
 """Summaries kept current as export files arrive late and out of order.
 
 Each source is a file stream loaded exactly once into its own table (see
-:mod:`tillmatch.streaming.file_loads`). After a batch lands, only the days it
-touches are recomputed from everything loaded so far, and those day
-partitions of the summary are replaced. Every summary row depends on one
+:mod:`tillmatch.streaming.file_loads`), partitioned by the day each row
+belongs to. After a batch lands, only the days it touches are recomputed,
+reading just those day partitions of what was loaded so far, and those day
+partitions of the summary are replaced; the work per batch follows the days
+it touches, not everything loaded before it. Every summary row depends on one
 store-day only, so a late file changes exactly the days it touches and, once
 all files are in, the summary equals the batch result over all rows.
 """
@@ -17,14 +19,15 @@ from pyspark.sql import functions as F
 
 from tillmatch.functions.timefmt import POS_PAYMENT_FORMAT, SPANISH_EXPORT_FORMAT, parse_timestamp
 from tillmatch.operators.footers import drop_file_footers
-from tillmatch.operators.joins import broadcast_if_small
 from tillmatch.plans import ledger as L
 from tillmatch.plans import tender as TD
 from tillmatch.sources.tables import SCHEMAS
-from tillmatch.streaming.file_loads import load_new_files, loaded_rows, run_file_stream
+from tillmatch.streaming.file_loads import load_new_files, run_file_stream
 
 c = F.col
 
+# Partition column of the loaded tables: the day a row belongs to.
+DAY_COL = "_day"
 
 
 def ledger_days() -> dict[str, F.Column]:
@@ -44,10 +47,12 @@ def tender_days() -> dict[str, F.Column]:
     }
 
 
-def _within(df: DataFrame, day: F.Column, days: DataFrame) -> DataFrame:
-    """Rows whose day is one of ``days`` (null matching null)."""
-    tagged = df.withColumn("_day", day)
-    return tagged.join(broadcast_if_small(days), tagged["_day"].eqNullSafe(days["_touched"]), "left_semi").drop("_day")
+def on_days(day: F.Column, days: list) -> F.Column:
+    """``day`` is one of ``days``; a None among them matches a missing day.
+    A literal list, so a day-partitioned table is pruned at the scan."""
+    known = [d for d in days if d is not None]
+    cond = day.isin(known) if known else F.lit(False)
+    return cond | day.isNull() if None in days else cond
 
 
 def replace_days(summary: DataFrame, path: str) -> None:
@@ -91,28 +96,35 @@ class IncrementalSummary:
     def summary_path(self) -> str:
         return f"{self.root}/summary"
 
-    def _loaded(self, name: str) -> DataFrame:
+    def _loaded(self, name: str, days: list) -> DataFrame:
+        """Rows of ``name`` loaded so far whose day is one of ``days``."""
         try:
-            return loaded_rows(self.spark, self.table_path(name), SCHEMAS[name])
+            rows = self.spark.read.parquet(f"{self.table_path(name)}/rows")
         except Exception as err:  # no file of this source has arrived yet
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return self.spark.createDataFrame([], SCHEMAS[name])
             raise
+        return rows.where(on_days(c(DAY_COL), days)).select(*SCHEMAS[name].fieldNames())
+
+    def _stored(self, name: str) -> Callable[[DataFrame], DataFrame]:
+        """What is stored of a new raw batch: prepared, tagged with its day."""
+        prepare = self.prepare.get(name, lambda d: d)
+        return lambda df: prepare(df).withColumn(DAY_COL, self.sources[name])
 
     def handler(self, name: str):
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            fresh = load_new_files(batch, batch_id, self.table_path(name), self.prepare.get(name, lambda d: d))
-            touched = self.prepare.get(name, lambda d: d)(fresh).select(self.sources[name].alias("_touched")).distinct()
-            self.recompute(touched)
+            stored = self._stored(name)
+            fresh = load_new_files(batch, batch_id, self.table_path(name), stored, partition_by=[DAY_COL])
+            # The distinct days of one batch: a short list, bounded by the calendar.
+            days = [r[0] for r in stored(fresh).select(DAY_COL).distinct().collect()]
+            self.recompute(days)
 
         return on_batch
 
-    def recompute(self, touched: DataFrame) -> None:
-        days = touched.collect()
+    def recompute(self, days: list) -> None:
         if not days:
             return
-        days_df = self.spark.createDataFrame([(r["_touched"],) for r in days], "_touched date")
-        tables = {n: _within(self._loaded(n), day, days_df) for n, day in self.sources.items()}
+        tables = {n: self._loaded(n, days) for n in self.sources}
         summary = self.compute(tables)
         replace_days(summary.select(*self.columns), self.summary_path)
 
