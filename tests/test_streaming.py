@@ -84,7 +84,7 @@ def test_tender_summary_over_late_and_repeated_files(spark, data_dir, tmp_path):
 def test_current_orders_ignore_load_order_and_repeats(spark, data_dir, tmp_path):
     landing = str(tmp_path / "landing")
     files = export_files(data_dir, "delivery_orders")
-    table = CurrentOrders(spark, str(tmp_path / "orders"))
+    table = CurrentOrders(spark, str(tmp_path / "orders"), block_size=500)
     late, early = halves(files)
     deliver(data_dir, "delivery_orders", landing, late, "run1")
     table.ingest(landing)

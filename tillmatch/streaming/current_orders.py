@@ -1,10 +1,12 @@
 """Current platform orders kept up to date from daily and correction exports.
 
 Export files arrive as a file stream and are taken in once each (see
-:mod:`tillmatch.streaming.file_loads`). Every micro-batch merges its new rows
-into the previous version of the table and writes the result as the version
-named by its batch id; a replayed batch rewrites the same version, and
-re-delivered files add no rows, so loading files again changes nothing.
+:mod:`tillmatch.streaming.file_loads`). The table is partitioned by blocks of
+order ids; platform ids grow with time, so the files of a day touch a few
+blocks, and each micro-batch rewrites only those: it reads their current
+rows, merges the new rows in (the latest version of each order wins) and
+replaces the blocks. The merge is idempotent, so a batch replayed after a
+crash, or a file delivered again, leaves the same table.
 """
 
 from __future__ import annotations
@@ -13,56 +15,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmatch.plans.upsert import ORDER_COLUMNS, merge_orders
+from tillmatch.session import ensure_checkpoint_dir
 from tillmatch.sources.tables import SCHEMAS
 from tillmatch.streaming.file_loads import load_new_files, run_file_stream
 
+BLOCK_COL = "id_block"
+# Order ids per block: a block holds the orders of a stretch of time.
+ORDERS_PER_BLOCK = 1_000_000
 
-VERSION_COL = "version"
+
+def id_block(order_id: F.Column, size: int = ORDERS_PER_BLOCK) -> F.Column:
+    return F.floor(order_id / F.lit(size)).cast("bigint")
 
 
 class CurrentOrders:
-    """The current-orders table under ``root``: one partition per version
-    (``version=<batch id>``), each a complete table. A version appears only
-    once its write commits, so a crash mid-batch leaves the previous one
-    current."""
+    """The current-orders table under ``root``, keyed by ``order_id``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, block_size: int = ORDERS_PER_BLOCK):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.block_size = block_size
 
     @property
-    def versions_path(self) -> str:
-        return f"{self.root}/versions"
+    def table_path(self) -> str:
+        return f"{self.root}/current"
 
-    def _all_versions(self) -> DataFrame | None:
+    def _table(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.versions_path)
-        except Exception as err:  # no version written yet
+            return self.spark.read.parquet(self.table_path)
+        except Exception as err:  # nothing merged yet
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
 
-    def _latest(self, before: int | None = None) -> DataFrame | None:
-        versions = self._all_versions()
-        if versions is None:
-            return None
-        if before is not None:
-            versions = versions.where(F.col(VERSION_COL) < before)
-        # partition values only: Spark answers this from the folder listing
-        latest = versions.select(F.max(VERSION_COL)).first()[0]
-        if latest is None:
-            return None
-        return versions.where(F.col(VERSION_COL) == latest).select(*ORDER_COLUMNS)
-
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         fresh = load_new_files(batch, batch_id, f"{self.root}/loaded")
-        merged = merge_orders(self._latest(before=batch_id), fresh)
+        fresh = fresh.withColumn(BLOCK_COL, id_block(F.col("order_id"), self.block_size))
+        # The blocks one batch touches: a short list of numbers.
+        blocks = [r[0] for r in fresh.select(BLOCK_COL).distinct().collect()]
+        if not blocks:
+            return
+        table = self._table()
+        previous = None if table is None else table.where(F.col(BLOCK_COL).isin(blocks))
+        merged = merge_orders(previous, fresh).withColumn(BLOCK_COL, id_block(F.col("order_id"), self.block_size))
+        # The blocks are about to be replaced: cut the lineage that reads them.
+        ensure_checkpoint_dir(self.spark)
+        merged = merged.checkpoint()
         (
-            merged.withColumn(VERSION_COL, F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
+            merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(VERSION_COL)
-            .parquet(self.versions_path)
+            .partitionBy(BLOCK_COL)
+            .parquet(self.table_path)
         )
 
     def ingest(self, landing: str, files_per_batch: int | None = None) -> None:
@@ -71,7 +74,7 @@ class CurrentOrders:
         )
 
     def current(self) -> DataFrame:
-        latest = self._latest()
-        if latest is None:
+        table = self._table()
+        if table is None:
             return self.spark.createDataFrame([], SCHEMAS["delivery_orders"])
-        return latest
+        return table.select(*ORDER_COLUMNS)
