@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmatch.operators.joins import broadcast_if_small
 
 
 def last_lines(df: DataFrame, file_col: str = "source_file", line_col: str = "row_no") -> DataFrame:
@@ -21,10 +20,12 @@ def drop_file_footers(
 
     Must run before any filter: the footer is decided on the file as exported,
     so a later filter can never promote a data line to "last". The per-file
-    maximum is broadcast when the number of files is proven small, so a huge
-    file never lands in one join task.
+    maxima (one row per file) are joined without a hint: adaptive execution
+    measures them after the aggregation and broadcasts them when they are
+    small, so a huge file never lands in one join task, and no extra pass over
+    the lines is spent proving their size first.
     """
-    last = broadcast_if_small(last_lines(df, file_col, line_col))
+    last = last_lines(df, file_col, line_col)
     return (
         df.join(last, file_col, "inner")
         .where(F.col(line_col) < F.col("_last_line"))
