@@ -1,0 +1,29 @@
+"""The whole pairing with every store-day forced through the hot-group path
+returns exactly what the reference SQL states."""
+
+from __future__ import annotations
+
+import uuid
+
+import pytest
+
+from tillmatch import jobs
+from tillmatch.operators.ranking import HOT_GROUP_SETTING
+from tillmatch.plans.reference_sql import reference_sql
+
+from helpers import differences, duck
+
+
+@pytest.fixture
+def tiny_hot_threshold(spark):
+    spark.conf.set(HOT_GROUP_SETTING, "3")
+    yield
+    spark.conf.unset(HOT_GROUP_SETTING)
+
+
+@pytest.mark.parametrize("name", ["ledger_detail", "ledger_detail_by_sequence", "tender_detail", "rank_by_amount"])
+def test_split_ranking_gives_the_same_pairs(spark, data_root, tmp_path, tiny_hot_threshold, name):
+    data_dir = f"{data_root}/odd"
+    got = getattr(jobs, name)(spark, data_dir)
+    diff = differences(duck(data_dir), got, reference_sql(name), str(tmp_path / uuid.uuid4().hex))
+    assert diff["counts"] == (0, 0), diff

@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 
 from tillmatch.operators.joins import broadcast_if_small
 
-# A group above this many rows is ranked through the split path.
+# A group above this many rows is ranked through the split path; a session
+# can set its own threshold under HOT_GROUP_SETTING.
 HOT_GROUP_ROWS = 2_000_000
+HOT_GROUP_SETTING = "tillmatch.ranking.hotGroupRows"
 # Most hot groups whose list is broadcast; a larger list is joined by shuffle.
 HOT_GROUP_LIMIT = 100_000
 # Copies of one row expanded by a single task at most.
@@ -43,15 +45,19 @@ def rank_within(
     keys: Sequence[str],
     order: Sequence[Column],
     rank_col: str = "rank",
-    hot_rows: int = HOT_GROUP_ROWS,
+    hot_rows: int | None = None,
     hot_limit: int = HOT_GROUP_LIMIT,
     copy_chunk: int = COPY_CHUNK,
 ) -> DataFrame:
     """``df`` with ``rank_col`` = 1..n within each group of ``keys`` in ``order``.
 
-    ``keys`` must be non-null (callers set undated rows aside first).
+    ``keys`` must be non-null (callers set undated rows aside first). Groups
+    above ``hot_rows`` rows (default: the session's ``HOT_GROUP_SETTING``,
+    else ``HOT_GROUP_ROWS``) take the split path.
     """
     keys = list(keys)
+    if hot_rows is None:
+        hot_rows = int(df.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
     window = Window.partitionBy(*keys).orderBy(*order)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_group_rows"))
     hot = sizes.where(F.col("_group_rows") > hot_rows).select(*keys)
