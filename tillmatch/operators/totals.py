@@ -1,4 +1,4 @@
-"""Daily totals and the joins that put them beside each other."""
+"""Daily totals per store-day."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmatch.functions.money import MONEY, money_sum
+from tillmatch.functions.money import money_sum
 
 
 def daily_totals(
@@ -25,26 +25,3 @@ def daily_totals(
     return keyed.groupBy(*keys).agg(
         money_sum(F.col(amount)).alias(total_col), F.count(F.lit(1)).cast("bigint").alias(count_col)
     )
-
-
-def side_totals(sides: DataFrame, keys: Sequence[str] = ("store", "day")) -> DataFrame:
-    """POS and platform totals of each store-day in one aggregation.
-
-    ``sides`` holds both order sides with a ``side`` column ('pos' or
-    'platform'); null days are left out. Totals are null where a side has no
-    row, 0.00 where it has rows but only null amounts.
-    """
-
-    def total(side: str):
-        rows = F.col("side") == F.lit(side)
-        return F.when(F.max(rows.cast("int")) == 1, money_sum(F.when(rows, F.col("amount"))))
-
-    return (
-        sides.where(F.col("day").isNotNull())
-        .groupBy(*keys)
-        .agg(total("pos").alias("pos_total"), total("platform").alias("platform_total"))
-    )
-
-
-def money(col: str):
-    return F.col(col).cast(MONEY)

@@ -20,7 +20,7 @@ from tillmatch.functions.timefmt import minutes_between
 from tillmatch.operators import layouts
 from tillmatch.operators.joins import broadcast_if_small
 from tillmatch.operators.pairing import RankedSide, amount_order, pair_ranked, rank_side, sequence_order
-from tillmatch.operators.totals import daily_totals, side_totals
+from tillmatch.operators.totals import daily_totals
 from tillmatch.plans.inputs import require_inputs
 from tillmatch.sources.tables import LEDGER_INPUTS, read_table
 
@@ -118,10 +118,13 @@ def ledger_summary(inputs: LedgerInputs) -> DataFrame:
     not the pairing. Lines are not summed: two lines on one day each carry the
     full day's totals.
     """
-    sides = completed_tickets(inputs).select("store", "day", "amount", F.lit("pos").alias("side")).unionByName(
-        active_orders(inputs).select("store", "day", "amount", F.lit("platform").alias("side"))
+    counts = side_counts(inputs)
+    totals = counts.select(
+        "store", "day",
+        F.when(c("pos_rows") > 0, c("pos_total")).alias("pos_total"),
+        F.when(c("platform_rows") > 0, c("platform_total")).alias("platform_total"),
     )
-    return summarize_lines(settlement_lines(inputs), side_totals(sides))
+    return summarize_lines(settlement_lines(inputs), totals)
 
 
 def summarize_lines(lines: DataFrame, totals: DataFrame) -> DataFrame:
