@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillmatch.session import ship_package
 from tillmatch.sinks.xlsx import MAX_SHEET_ROWS, WorkbookWriter
 
 MANIFEST_SCHEMA = T.StructType(
@@ -99,6 +100,7 @@ def write_store_workbooks(
     the manifest still counts it under its own name."""
     stacked = _stacked(sheets)
     spark = stacked.sparkSession
+    ship_package(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     names = [s.name for s in sheets]
     headers = [s.written_columns() for s in sheets]
