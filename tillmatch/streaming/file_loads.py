@@ -69,7 +69,13 @@ def load_new_files(
     ``transform``), idempotently per batch, and return those new raw rows."""
     registry = f"{target.rstrip('/')}/{REGISTRY}"
     fresh = new_file_rows(batch, registry, batch_id)
-    write_batch_partition(transform(fresh), f"{target.rstrip('/')}/rows", batch_id, partition_by)
+    stored = transform(fresh)
+    if partition_by:
+        # Each task takes a contiguous range of partition values (a busy value
+        # split across tasks by export file), so a batch writes about one file
+        # per partition value instead of one per task and value.
+        stored = stored.repartitionByRange(*partition_by, "source_file")
+    write_batch_partition(stored, f"{target.rstrip('/')}/rows", batch_id, partition_by)
     write_batch_partition(fresh.select("source_file").distinct(), registry, batch_id)
     return fresh
 

@@ -58,7 +58,8 @@ def on_days(day: F.Column, days: list) -> F.Column:
 def replace_days(summary: DataFrame, path: str) -> None:
     """Replace the ``day`` partitions of ``path`` that ``summary`` covers."""
     (
-        summary.write.mode("overwrite")
+        summary.repartitionByRange("day")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(path)
