@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmatch.llm import contamination, personal, secrets, urls
+from tillmatch.llm import contamination, personal, quality, secrets, similar, urls
 from tillmatch.llm.spans import count_of, joined
 from tillmatch.sources.tables import table_path
 
@@ -45,3 +45,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule or template."""
     return urls.filter_urls(_read(spark, data_dir, "pages"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts of every document, and whether it is kept."""
+    report = quality.quality_report(_read(spark, data_dir, "documents"))
+    return report.select("doc_id", *quality.COUNTS, "base_failed", "kept", "class_distance", "word_distance")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates each document belongs to."""
+    return similar.similar_groups(_read(spark, data_dir, "documents"))
