@@ -6,11 +6,12 @@ one row per document, page or finding.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmatch.llm import contamination, personal, quality, secrets, similar, urls
+from tillmatch.llm import bpe, contamination, language, pages, personal, quality, secrets, similar, toxicity, urls
 from tillmatch.llm.spans import count_of, joined
+from tillmatch.operators.joins import broadcast_if_small
 from tillmatch.sources.tables import table_path
 
 
@@ -18,7 +19,12 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _digest(spans: str):
+def _fold(folds: int) -> Column:
+    """The fold of a document, by the checksum of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _digest(spans: str) -> Column:
     """SHA-256 of the joined spans, as lower-case hexadecimal digits."""
     return F.sha2(joined(F.col(spans)), 256)
 
@@ -56,3 +62,35 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates each document belongs to."""
     return similar.similar_groups(_read(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two folds of three; the third is held out."""
+    docs = _read(spark, data_dir, "documents")
+    model = language.train(docs.where(_fold(3) != 1), language.default_pieces())
+    found = language.identify(docs, model)
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return pages.main_text(_read(spark, data_dir, "pages"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of every document, with digests of its token ids and of their text."""
+    coded = bpe.decode(bpe.encode(_read(spark, data_dir, "documents").select("doc_id", "text")))
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return coded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from four folds of five; the fifth is held out."""
+    docs = _read(spark, data_dir, "documents")
+    labels = _read(spark, data_dir, "labels").where((_fold(5) != 0) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    model = toxicity.train(docs.select("doc_id", "text").join(broadcast_if_small(labels), "doc_id"))
+    found = toxicity.score_toxicity(docs, model)
+    spans = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["start"], s["end"])), ",")
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), spans.alias("toxic_spans"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillmatch.llm.components import connected_components
-from tillmatch.llm.words import mix, runs
+from tillmatch.llm.words import mix, ranges, runs
 from tillmatch.operators.joins import broadcast_if_small
 from tillmatch.session import fresh_dir, ship_package
 
@@ -137,8 +137,7 @@ class PrefixTree:
 
     def _overlaps(self, codes: np.ndarray) -> np.ndarray:
         """How many of ``codes`` each set holds."""
-        sizes = self.at[codes + 1] - self.at[codes]
-        places = np.arange(sizes.sum()) + np.repeat(self.at[codes] - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes)
+        places = ranges(self.at[codes], self.at[codes + 1] - self.at[codes])
         return np.bincount(self.holders[places], minlength=len(self.sets))
 
     def links(self) -> Iterator[tuple[int, int]]:

@@ -19,8 +19,8 @@ RUN_BYTES = 1 << 20
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-_FOLDED = np.arange(256, dtype=np.uint8)
-_FOLDED[65:91] += 32
+FOLDED = np.arange(256, dtype=np.uint8)
+FOLDED[65:91] += 32
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 _ORDER = [_U(pow(0xD1342543DE82EF95, j, 1 << 64)) for j in range(1, 17)]
@@ -33,6 +33,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(31))
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, one range after the other."""
+    before = np.cumsum(sizes) - sizes
+    return np.arange(int(sizes.sum())) + np.repeat(starts - before, sizes)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, _U(base % (1 << 64)), dtype=np.uint64)
     out[0] = 1
@@ -76,7 +82,7 @@ class Run:
         return len(self.texts) - 1
 
     def word_hashes(self, fold_case: bool = False) -> np.ndarray:
-        return span_hashes(_FOLDED[self.data] if fold_case else self.data, self.starts, self.ends)
+        return span_hashes(FOLDED[self.data] if fold_case else self.data, self.starts, self.ends)
 
     def shingle_hashes(self, hashes: np.ndarray, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of every ``width`` words in a row, and for each text its first one.
