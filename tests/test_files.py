@@ -14,6 +14,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
+from tillmatch import jobs
+from tillmatch.plans.exports import clean_export
 from tillmatch.plans.inputs import InputError, input_report, require_inputs
 from tillmatch.sinks.csv_files import read_csv, write_csv
 from tillmatch.sinks.workbooks import Sheet, write_store_workbooks
@@ -169,3 +171,16 @@ def test_long_tables_continue_on_further_sheets(spark, tmp_path):
         content = f.read()
     names = zipfile.ZipFile(io.BytesIO(content)).read("xl/workbook.xml").decode()
     assert all(f'name="{n}"' in names for n in ["DETALLE", "DETALLE (2)", "DETALLE (3)", "DETALLE (4)"])
+
+
+def test_empty_text_and_null_stay_apart_in_csv(spark, tmp_path):
+    export = spark.createDataFrame([(" Resto", None), ("", "x"), ("Forno Resto", "")], "local_name string, order_status string")
+    path = write_csv(clean_export(export), str(tmp_path / "clean"))
+    assert sorted(map(tuple, read_csv(spark, path, export.schema).collect()), key=str) == [("", "x"), ("", None), ("Forno", "")]
+
+
+def test_a_flow_stops_when_an_input_lacks_a_column(spark, data_root, tmp_path):
+    for name in ("pos_payments", "delivery_export_es"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").drop("order_total").write.parquet(str(tmp_path / f"{name}.parquet"))
+    with pytest.raises(InputError, match="delivery_export_es lacks columns: order_total"):
+        jobs.tender_detail(spark, str(tmp_path))

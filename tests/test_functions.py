@@ -115,3 +115,14 @@ def test_round_money_rounds_half_to_even(spark):
     raw = [Decimal("0.125"), Decimal("0.135"), Decimal("-0.125"), Decimal("2.999")]
     got = values(spark, [(v,) for v in raw], "v decimal(18,3)", money.round_money(F.col("v")))
     assert got == [Decimal("0.12"), Decimal("0.14"), Decimal("-0.12"), Decimal("3.00")]
+
+
+def test_clock_times_ignore_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # clocks skip 02:00 to 03:00 that night
+    try:
+        df = spark.sql("SELECT timestamp_ntz'2025-03-09 01:50:00' a, timestamp_ntz'2025-03-09 03:10:00' b, timestamp_ntz'2025-03-09 02:30:00' c")
+        row = df.select(timefmt.minutes_between(F.col("b"), F.col("a")), timefmt.time_of(F.col("c"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == (80, "02:30:00")

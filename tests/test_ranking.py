@@ -1,4 +1,4 @@
-"""Ranking within groups and ordinal pairing, including the hot-group path."""
+"""Ranking within groups and ordinal pairing."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -30,21 +31,30 @@ def ranks_by_line(df):
     return Counter(tuple(r) for r in df.select("store", "day", "amount", "source_file", "row_no", "rank").collect())
 
 
-def test_hot_groups_rank_like_row_number(spark):
-    df = orders(spark)
-    plain = df.withColumn("rank", F.row_number().over(Window.partitionBy("store", "day").orderBy(*amount_order())))
-    split = rank_within(df, ["store", "day"], amount_order(), "rank", hot_rows=50, copy_chunk=4)
-    assert ranks_by_line(split) == ranks_by_line(plain)
+def row_numbers(df, order):
+    return df.withColumn("rank", F.row_number().over(Window.partitionBy("store", "day").orderBy(*order.columns)))
 
 
-def test_ranks_are_one_to_n_per_group(spark):
-    split = rank_within(orders(spark), ["store", "day"], amount_order(), "rank", hot_rows=10, copy_chunk=3)
-    sizes = split.groupBy("store", "day").agg(
-        F.count("*").alias("n"), F.min("rank").alias("lo"), F.max("rank").alias("hi"),
-        F.count_distinct("rank").alias("distinct"),
+def test_ranks_equal_row_numbers(spark):
+    df = orders(spark)
+    assert ranks_by_line(rank_within(df, ["store", "day"], amount_order())) == ranks_by_line(row_numbers(df, amount_order()))
+
+
+@pytest.mark.parametrize("order", [amount_order, sequence_order])
+def test_a_very_large_store_day_keeps_every_row_and_rank(spark, order):
+    n = 400_000
+    scattered = F.pmod(F.xxhash64("id"), F.lit(n))
+    df = spark.range(0, n, 1, 12).select(
+        F.lit("s").alias("store"), F.lit("d").alias("day"),
+        F.when(scattered % 97 > 0, (scattered % 5000) / 100).cast("decimal(18,2)").alias("amount"),
+        F.when(scattered % 89 > 0, scattered.cast("string")).alias("order_id"),
+        F.timestamp_seconds(scattered).cast("timestamp_ntz").alias("ts"),
+        F.concat(F.lit("f"), F.col("id") % 3).alias("source_file"), F.col("id").alias("row_no"), F.lit("more").alias("comments"),
     )
-    for r in sizes.collect():
-        assert (r.lo, r.hi, r.distinct) == (1, r.n, r.n)
+    got = rank_within(df, ["store", "day"], order()).select("row_no", "rank")
+    want = row_numbers(df, order()).select("row_no", F.col("rank").cast("bigint"))
+    assert got.count() == n
+    assert got.exceptAll(want).isEmpty()
 
 
 def test_undated_rows_get_the_default_rank_and_never_pair(spark):

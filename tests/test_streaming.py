@@ -124,3 +124,16 @@ def test_pos_tickets_load_each_file_once(spark, data_dir, tmp_path):
     run_file_stream(spark, landing, SCHEMAS["pos_tickets"], f"{target}/checkpoint", on_batch)
     got = loaded_rows(spark, target).select(*CANONICAL_POS_COLUMNS)
     assert_matches(spark, data_dir, got, "canonical_pos_orders", tmp_path)
+
+
+def test_an_export_file_may_arrive_in_several_landing_files(spark, data_dir, tmp_path):
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "pos")
+    spark.read.parquet(f"{data_dir}/pos_tickets.parquet").repartition(4).write.parquet(landing)
+
+    def on_load(rows, number):
+        load_new_files(rows, number, target, canonical_pos_orders, partition_by=["day"])
+
+    for _ in range(2):  # the second run finds nothing new
+        run_file_stream(spark, landing, SCHEMAS["pos_tickets"], f"{target}/checkpoint", on_load, files_per_batch=1)
+    got = loaded_rows(spark, target).select(*CANONICAL_POS_COLUMNS)
+    assert_matches(spark, data_dir, got, "canonical_pos_orders", tmp_path)

@@ -32,11 +32,11 @@ def day_of(ts: Column) -> Column:
 
 
 def time_of(ts: Column) -> Column:
-    """Time of day as ``HH:mm:ss`` text."""
-    return F.date_format(ts, "HH:mm:ss")
+    """Time of day as ``HH:mm:ss`` text, as the clock showed it, in any session time zone."""
+    return F.substring(ts.cast("timestamp_ntz").cast("string"), 12, 8)
 
 
 def minutes_between(later: Column, earlier: Column) -> Column:
     """Whole minutes from ``earlier`` to ``later``, truncated toward zero; 0 if either is null."""
-    seconds = F.unix_timestamp(later.cast("timestamp")) - F.unix_timestamp(earlier.cast("timestamp"))
-    return F.coalesce((seconds / F.lit(60)).cast("bigint"), F.lit(0).cast("bigint"))
+    minutes = F.timestamp_diff("MINUTE", earlier.cast("timestamp_ntz"), later.cast("timestamp_ntz"))
+    return F.coalesce(minutes, F.lit(0).cast("bigint"))

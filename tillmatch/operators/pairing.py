@@ -17,22 +17,33 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmatch.operators.ranking import rank_within
+from tillmatch.operators.ranking import RowOrder, rank_within
 
 
-def amount_order(amount: str = "amount") -> list[Column]:
+# Order numbers that share a block of a store-day.
+NUMBERS_PER_BLOCK = 10_000
+
+
+def amount_order(amount: str = "amount") -> RowOrder:
     """Largest amount first, missing amounts last, ties in file order."""
-    return [F.col(amount).desc_nulls_last(), F.col("source_file").asc_nulls_last(), F.col("row_no").asc_nulls_last()]
+    value, file = F.col(amount), F.col("source_file")
+    return RowOrder(
+        [value.desc_nulls_last(), file.asc_nulls_last(), F.col("row_no").asc_nulls_last()],
+        F.struct(value.isNull().alias("a"), (-value).alias("b"), file.isNull().alias("c"), file.alias("d")),
+    )
 
 
-def sequence_order(number: str = "order_id", ts: str = "ts") -> list[Column]:
+def sequence_order(number: str = "order_id", ts: str = "ts") -> RowOrder:
     """Ascending order number compared as a number, then time, then file order."""
-    return [
-        F.col(number).try_cast("decimal(38,0)").asc_nulls_last(),
-        F.col(ts).asc_nulls_last(),
-        F.col("source_file").asc_nulls_last(),
-        F.col("row_no").asc_nulls_last(),
-    ]
+    value, time = F.col(number).try_cast("decimal(38,0)"), F.col(ts)
+    # Rows without a number are cut by the minute instead.
+    minute = F.when(value.isNull(), F.date_trunc("minute", time))
+    return RowOrder(
+        [value.asc_nulls_last(), time.asc_nulls_last(), F.col("source_file").asc_nulls_last(), F.col("row_no").asc_nulls_last()],
+        F.struct(
+            value.isNull().alias("a"), F.floor(value / NUMBERS_PER_BLOCK).alias("b"), minute.isNull().alias("c"), minute.alias("d")
+        ),
+    )
 
 
 def prefixed(df: DataFrame, renames: dict[str, str]) -> DataFrame:
@@ -62,7 +73,7 @@ class RankedSide:
 
 def rank_side(
     df: DataFrame,
-    order: Sequence[Column],
+    order: RowOrder,
     rank_col: str,
     undated_rank: int | None,
     keys: Sequence[str] = ("store", "day"),

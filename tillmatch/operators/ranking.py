@@ -1,119 +1,41 @@
-"""Position of each row within its group, safe against hot groups.
+"""Position of each row within its group, for groups of any size.
 
-A plain ``row_number()`` window sorts each group inside one task, so a single
-store-day holding a large share of all orders would stall the job. Groups are
-therefore split in two:
-
-* ordinary groups (at most ``hot_rows`` rows) use the window directly;
-* hot groups - proven few, since there can be at most ``total / hot_rows`` -
-  are listed once and broadcast. Their exact copies are first collapsed into
-  one row with a multiplicity (copies tie on every sort key and could not be
-  split otherwise). The rows are range-partitioned on (group, sort key), so a
-  hot group spreads over many contiguous buckets; each bucket is numbered on
-  its own and shifted by the row count of the group's earlier buckets. Copies
-  are expanded again in bounded chunks that are spread across tasks.
-
-The result equals ``row_number()`` over the same ordering; rows that tie on
-every sort key are interchangeable, so either may take either position.
+Sorting a whole group in one task would stall on a store-day that holds a large
+share of all orders. Each group is therefore cut into blocks by values in its
+rows that sort as the rows do. Rows are numbered within their block, and the
+rows in the group's earlier blocks are added. Those are counted before the
+shuffle, so only one number per block meets in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmatch.operators.joins import broadcast_if_small
-
-# A group above this many rows is ranked through the split path; a session
-# can set its own threshold under HOT_GROUP_SETTING.
-HOT_GROUP_ROWS = 2_000_000
-HOT_GROUP_SETTING = "tillmatch.ranking.hotGroupRows"
-# Most hot groups whose list is broadcast; a larger list is joined by shuffle.
-HOT_GROUP_LIMIT = 100_000
-# Copies of one row expanded by a single task at most.
-COPY_CHUNK = 100_000
 
+@dataclass(frozen=True)
+class RowOrder:
+    """``columns`` sort the rows of a group; ``block`` is a value, never null,
+    that rises along that order and is shared by rows next to each other."""
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    columns: Sequence[Column]
+    block: Column
 
 
-def rank_within(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    rank_col: str = "rank",
-    hot_rows: int | None = None,
-    hot_limit: int = HOT_GROUP_LIMIT,
-    copy_chunk: int = COPY_CHUNK,
-) -> DataFrame:
+def rank_within(df: DataFrame, keys: Sequence[str], order: RowOrder, rank_col: str = "rank") -> DataFrame:
     """``df`` with ``rank_col`` = 1..n within each group of ``keys`` in ``order``.
 
-    ``keys`` must be non-null (callers set undated rows aside first). Groups
-    above ``hot_rows`` rows (default: the session's ``HOT_GROUP_SETTING``,
-    else ``HOT_GROUP_ROWS``) take the split path.
+    ``keys`` must be non-null (callers set undated rows aside first). Rows that
+    tie on every sort column take their places in any order.
     """
     keys = list(keys)
-    if hot_rows is None:
-        hot_rows = int(df.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
-    window = Window.partitionBy(*keys).orderBy(*order)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_group_rows"))
-    hot = sizes.where(F.col("_group_rows") > hot_rows).select(*keys)
-    if hot.isEmpty():
-        return df.withColumn(rank_col, F.row_number().over(window).cast("bigint"))
-
-    hot = broadcast_if_small(hot, hot_limit)
-    cold = df.join(hot, keys, "left_anti").withColumn(
-        rank_col, F.row_number().over(window).cast("bigint")
-    )
-    heavy = df.join(hot, keys, "left_semi")
-    return cold.unionByName(_rank_hot_groups(heavy, keys, order, rank_col, copy_chunk))
-
-
-def _rank_hot_groups(
-    df: DataFrame, keys: list[str], order: Sequence[Column], rank_col: str, copy_chunk: int
-) -> DataFrame:
-    columns = df.columns
-    buckets = _shuffle_partitions(df)
-
-    # Exact copies tie on every sort key: collapse them (map-side combined).
-    distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    ranged = distinct.repartitionByRange(buckets, *[F.col(k).asc() for k in keys], *order).withColumn(
-        "_bucket", F.spark_partition_id()
-    )
-
-    # Copies before each row inside its bucket; each bucket is a slice of one
-    # group's sort order, so this window never holds more than one slice.
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    numbered = ranged.withColumn("_before", F.coalesce(F.sum("_copies").over(in_bucket), F.lit(0)))
-
-    # Rows in the group's earlier buckets: at most (buckets + hot groups) rows.
-    bucket_rows = ranged.groupBy(*keys, "_bucket").agg(F.sum("_copies").alias("_bucket_rows"))
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_rows.select(
-        *keys, "_bucket", F.coalesce(F.sum("_bucket_rows").over(earlier), F.lit(0)).alias("_offset")
-    )
-    placed = numbered.join(broadcast_if_small(offsets), [*keys, "_bucket"]).withColumn(
-        "_first", F.col("_offset") + F.col("_before") + F.lit(1)
-    )
-
-    # Expand copies: first into chunks spread over tasks, then within chunks.
-    chunks = placed.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_copies") - 1, F.lit(copy_chunk).cast("bigint")))
-    )
-    many = F.col("_copies") > F.lit(copy_chunk)
-    spread = chunks.where(many).repartition(buckets, *keys, "_bucket", "_chunk").unionByName(chunks.where(~many))
-    expanded = spread.withColumn(
-        "_k",
-        F.explode(
-            F.sequence(
-                F.col("_chunk"),
-                F.least(F.col("_chunk") + F.lit(copy_chunk - 1), F.col("_copies") - 1),
-            )
-        ),
-    )
-    return expanded.select(*columns, (F.col("_first") + F.col("_k")).cast("bigint").alias(rank_col))
+    tagged = df.withColumn("_block", order.block)
+    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = tagged.groupBy(*keys, "_block").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = blocks.select(*keys, "_block", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    numbered = tagged.withColumn("_place", F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(*order.columns)))
+    placed = numbered.join(offsets, [*keys, "_block"])
+    return placed.select(*df.columns, (F.col("_before") + F.col("_place")).cast("bigint").alias(rank_col))

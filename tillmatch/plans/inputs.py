@@ -5,36 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmatch.sources.tables import SCHEMAS, read_table, table_path
-
-# Columns each flow reads from each input, in the order they are reported.
-REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
-    "store_directory": ("store_name", "store_code"),
-    "delivery_orders": (
-        "restaurant_name", "order_id", "received_at", "order_status", "subtotal",
-        "cancellation_reason", "cancellation_owner",
-    ),
-    "pos_tickets": (
-        "store", "order_number", "order_ts", "order_type", "order_status", "customer_name",
-        "phone", "final_price", "comments",
-    ),
-    "ledger_entries": (
-        "entry_date", "reference", "amount", "entry_no", "cost_center", "source_code",
-        "entry_type", "origin",
-    ),
-    "pos_payments": (
-        "source_file", "tender_type", "payment_amount", "closed_at", "employee", "account_number",
-    ),
-    "delivery_export_es": (
-        "local_name", "restaurant_id", "order_id", "order_date", "order_total", "order_status",
-        "cancelled_at", "cancel_reason", "cancel_type",
-    ),
-}
-
-
-class InputError(ValueError):
-    """An input of a flow is missing, empty or lacks a column the flow reads."""
-
+from tillmatch.sources.tables import REQUIRED_COLUMNS, InputError, read_table, table_path
 
 def _as_found(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """The table with the columns its files actually carry; None when absent."""
@@ -95,7 +66,3 @@ def require_inputs(spark: SparkSession, data_dir: str, names) -> dict[str, DataF
         if name not in nonempty:
             raise InputError(f"input {name} is empty")
     return tables
-
-
-def schema_names(name: str) -> list[str]:
-    return SCHEMAS[name].fieldNames()

@@ -18,7 +18,9 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
 }
-READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
+# No cell holds this character, so an empty quoted cell is read as empty text
+# and only an empty unquoted one as null.
+READ_OPTIONS = {**WRITE_OPTIONS, "nullValue": "\u0000", "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
 
 
 def write_csv(

@@ -1,8 +1,8 @@
 """The raw exports both reconciliation flows receive, with fixed schemas.
 
 Each table is one Parquet dataset ``<folder>/<name>.parquet``. Reading with a
-fixed schema (rather than whatever the files say) makes a changed export fail
-at the scan instead of deep inside a flow.
+fixed schema, after a look at the columns the files have, makes a changed
+export fail at once instead of deep inside a flow.
 """
 
 from __future__ import annotations
@@ -51,6 +51,35 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Columns each flow reads from each input, in the order they are reported.
+REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
+    "store_directory": ("store_name", "store_code"),
+    "delivery_orders": (
+        "restaurant_name", "order_id", "received_at", "order_status", "subtotal",
+        "cancellation_reason", "cancellation_owner",
+    ),
+    "pos_tickets": (
+        "store", "order_number", "order_ts", "order_type", "order_status", "customer_name",
+        "phone", "final_price", "comments",
+    ),
+    "ledger_entries": (
+        "entry_date", "reference", "amount", "entry_no", "cost_center", "source_code",
+        "entry_type", "origin",
+    ),
+    "pos_payments": (
+        "source_file", "tender_type", "payment_amount", "closed_at", "employee", "account_number",
+    ),
+    "delivery_export_es": (
+        "local_name", "restaurant_id", "order_id", "order_date", "order_total", "order_status",
+        "cancelled_at", "cancel_reason", "cancel_type",
+    ),
+}
+
+
+class InputError(ValueError):
+    """An input of a flow is missing, empty or lacks a column the flow reads."""
+
+
 LEDGER_INPUTS = ("ledger_entries", "store_directory", "delivery_orders", "pos_tickets")
 TENDER_INPUTS = ("pos_payments", "delivery_export_es")
 
@@ -60,7 +89,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One raw export table, read with its fixed schema."""
+    """One raw export table, read with its fixed schema.
+
+    Raises :class:`InputError` when the files lack a column that the flows
+    read: with a fixed schema it would silently read as null.
+    """
+    found = spark.read.parquet(table_path(data_dir, name)).columns
+    lacking = [column for column in REQUIRED_COLUMNS[name] if column not in found]
+    if lacking:
+        raise InputError(f"input {name} lacks columns: {', '.join(lacking)}")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -1,12 +1,14 @@
 """Exactly-once loading of whole export files with Structured Streaming.
 
-Exports arrive as files, late and in any order. A file stream (``readStream``
-over the landing folder) hands new files to ``foreachBatch``; each batch
+Exports arrive as files, late and in any order, and one export file may come in
+several landing files. A file stream (``readStream`` over the landing folder)
+therefore only stores raw rows, batch by batch. Once it has stopped, all newly
+stored rows are loaded together, so every export file is whole. Each load
 
 * keeps only rows of export files (``source_file``) not loaded by an earlier
   batch - a file delivered again, even under another name, adds nothing;
 * writes them into the target table's ``batch_id`` partition, replacing it,
-  so a batch replayed after a crash rewrites the same rows instead of adding
+  so a load replayed after a crash rewrites the same rows instead of adding
   them twice;
 * records the files it loaded in a small registry, also per ``batch_id``.
 
@@ -107,14 +109,31 @@ def run_file_stream(
     files_per_batch: int | None = None,
     fmt: str = "parquet",
 ) -> None:
-    """Offer every file in ``landing`` not yet offered to ``handler``, batch
-    by batch, then stop; the checkpoint makes the next run resume."""
+    """Offer every row in ``landing`` not yet offered to ``handler``, all at
+    once, then stop; the checkpoint makes the next run resume.
+
+    What one call of ``handler`` gets is noted before it starts. A run that
+    finds such a note without its mark of completion repeats that call, with
+    the same rows and the same number, before it takes in anything new.
+    """
+    stored, noted, done = (f"{checkpoint.rstrip('/')}-{part}" for part in ("stored", "noted", "done"))
+
+    def last(path: str) -> int:
+        return spark.read.parquet(path).agg(F.max("upto")).first()[0] if _exists(spark, path) else -1
+
+    def load(after: int, upto: int) -> None:
+        rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])).parquet(stored)
+        handler(rows.where((F.col(BATCH_COL) > after) & (F.col(BATCH_COL) <= upto)).drop(BATCH_COL), upto)
+        spark.range(upto, upto + 1).toDF("upto").write.mode("append").parquet(done)
+
+    if last(noted) > last(done):
+        load(last(done), last(noted))
     reader = spark.readStream.format(fmt).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     query = (
         reader.load(stream_path(landing))
-        .writeStream.foreachBatch(handler)
+        .writeStream.foreachBatch(lambda batch, batch_id: write_batch_partition(batch, stored, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -122,3 +141,7 @@ def run_file_stream(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    arrived = spark.read.parquet(stored).agg(F.max(BATCH_COL)).first()[0] if _exists(spark, stored) else None
+    if arrived is not None and arrived > last(done):
+        spark.range(arrived, arrived + 1).toDF("upto").write.mode("append").parquet(noted)
+        load(last(done), arrived)
