@@ -27,12 +27,14 @@ from tillmatch.session import ship_package
 BEGINNINGS = (5, 7)
 # A telling word is in this share of the toxic documents or more, and at most
 # this much as common in others; the chance that any word gets there by luck is bounded.
-LEAST_SHARE, MOST_OTHERS, LUCK = 0.02, 0.1, 0.01
+LEAST_SHARE, MOST_OTHERS, LUCK = 0.02, 0.03, 0.01
 # Words on each side of a telling one that training looks at.
 REACH = 8
 EPOCHS, STEP, WEIGHT_DECAY = 40, 0.5, 1e-4
 # Telling words of one document that training looks at.
 MOST_WINDOWS = 5
+# Smallest shingle hashes by which copies know each other, edited ones included.
+MARKS = 16
 
 
 def _features(run: Run) -> np.ndarray:
@@ -120,7 +122,7 @@ def _per_text(texts: pa.Array) -> list[tuple[np.ndarray, frozenset]]:
         features = _features(run)
         shingles, bounds = run.shingle_hashes(run.word_hashes(fold_case=True))
         for i in range(len(run)):
-            out.append((features[run.words[i] : run.words[i + 1]], frozenset(np.unique(shingles[bounds[i] : bounds[i + 1]])[:4].tolist())))
+            out.append((features[run.words[i] : run.words[i + 1]], frozenset(np.unique(shingles[bounds[i] : bounds[i + 1]])[:MARKS].tolist())))
     return out
 
 
@@ -142,9 +144,11 @@ def _telling(toxic: list[np.ndarray], clean: list[np.ndarray]) -> np.ndarray:
     place = np.minimum(np.searchsorted(others, features), max(len(others) - 1, 0))
     in_clean = np.where(others[place] == features, m[place], 0) if len(others) else np.zeros(len(features))
     few = in_clean / max(len(clean), 1) <= MOST_OTHERS * n / max(len(toxic), 1)
-    # If labels were dealt by chance, n documents would all be toxic with this share's n-th power.
-    share = (len(toxic) + 1) / (len(toxic) + len(clean) + 2)
-    sure = n * np.log(share) + np.log(max(len(features), 1)) <= np.log(LUCK)
+    # If labels were dealt by chance: Chernoff's bound on so large a toxic part of a word's documents.
+    share, part = (len(toxic) + 1) / (len(toxic) + len(clean) + 2), n / (n + in_clean)
+    rest = np.where(part < 1, (1 - part) * np.log(np.maximum(1 - part, 1e-300) / (1 - share)), 0)
+    surprise = (n + in_clean) * (part * np.log(part / share) + rest)
+    sure = (part > share) & (surprise >= np.log(max(len(features), 1) / LUCK))
     return features[sure & few & (n >= LEAST_SHARE * len(toxic)) & (features > 0)]
 
 
@@ -152,9 +156,10 @@ def fit(toxic: list[np.ndarray], clean: list[np.ndarray]) -> ToxicityModel:
     """Gradient ascent on the likelihood of the tags around telling words and of clean text."""
     telling = _telling(toxic, clean)
     windows, tags = [], []
-    for text in [*toxic, *clean]:
-        tag = np.isin(text, telling).any(axis=1)
-        centres = np.flatnonzero(tag) if tag.any() else np.array([len(text) // 2])
+    for i, text in enumerate([*toxic, *clean]):
+        tells = np.isin(text, telling).any(axis=1)
+        centres = np.flatnonzero(tells) if tells.any() else np.array([len(text) // 2])
+        tag = tells & (i < len(toxic))  # a clean text has no toxic word, whatever it looks like
         for c in centres[:MOST_WINDOWS]:
             near = slice(max(0, c - REACH), c + REACH + 1)
             windows.append(text[near])
