@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +24,10 @@ from tillmatch.llm.words import ranges
 from tillmatch.session import ship_package
 
 PIECES = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+    r" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\p{White_Space}\p{L}\p{N}]++|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 # Characters of text whose pieces are merged together; a longer text is merged alone.
-RUN_CHARS = 1 << 20
+RUN_CHARS = 1 << 21
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -80,33 +80,36 @@ class Vocabulary:
         symbols = self.byte_ids[np.frombuffer(b"".join(coded), np.uint8)]
         owner = np.repeat(np.arange(len(pieces)), [len(c) for c in coded])
         done_symbols, done_owner = [], []
+        ranks, merged = np.empty(len(symbols), np.int64), np.empty(len(symbols), np.int64)
+        changed = np.arange(len(symbols))  # places whose pair with the next symbol is new
         while len(symbols):
-            keys = np.append(symbols[:-1] << 32 | symbols[1:], -1)
-            keys[:-1][owner[:-1] != owner[1:]] = -1
+            follower = np.minimum(changed + 1, len(symbols) - 1)
+            keys = np.where((owner[follower] == owner[changed]) & (follower > changed), symbols[changed] << 32 | symbols[follower], -1)
             place = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-            ranks = np.where(self.pairs[place] == keys, self.ranks[place], NO_RANK)
+            ranks[changed] = np.where(self.pairs[place] == keys, self.ranks[place], NO_RANK)
+            merged[changed] = self.merged[place]
             starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
             sizes = np.diff(np.append(starts, len(owner)))
             least = np.repeat(np.minimum.reduceat(ranks, starts), sizes)
-            over = least == NO_RANK
-            done_symbols.append(symbols[over])
-            done_owner.append(owner[over])
-            hit = (ranks == least) & ~over
+            stay = least != NO_RANK
+            done_symbols.append(symbols[~stay])
+            done_owner.append(owner[~stay])
             # Of overlapping pairs, as in "aaa", every other one merges, from the left.
-            at = np.flatnonzero(hit)
-            if len(at):
-                first = np.append(True, np.diff(at) != 1)
-                in_row = np.arange(len(at)) - np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))
-                at = at[in_row % 2 == 0]
-                symbols[at] = self.merged[place[at]]
-            stay = ~over
+            at = np.flatnonzero((ranks == least) & stay)
+            first = np.append(True, np.diff(at) != 1)[: len(at)]
+            in_row = np.arange(len(at)) - np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))
+            at = at[in_row % 2 == 0]
+            symbols[at] = merged[at]
+            fresh = np.zeros(len(symbols), bool)
+            fresh[at] = fresh[np.maximum(at - 1, 0)] = True
             stay[at + 1] = False
-            symbols, owner = symbols[stay], owner[stay]
+            symbols, owner, ranks, merged = symbols[stay], owner[stay], ranks[stay], merged[stay]
+            changed = np.flatnonzero(fresh[stay])
         symbols, owner = np.concatenate([*done_symbols, symbols]), np.concatenate([*done_owner, owner])
         order = np.argsort(owner, kind="stable")
         return symbols[order], np.searchsorted(owner[order], np.arange(len(pieces) + 1))
 
-    def _pieces(self, text: str) -> Iterator[str]:
+    def _pieces(self, text: str) -> list[str]:
         if not any(s in text for s in self.special):
             return PIECES.findall(text)
         pattern = "(" + "|".join(map(regex.escape, self.special)) + ")"
@@ -119,8 +122,9 @@ class Vocabulary:
         length = 0
 
         def finish() -> None:
-            codes: dict[str, int] = {}
-            order = [codes.setdefault(p, len(codes)) for pieces in run for p in pieces]
+            flat = list(chain.from_iterable(run))
+            codes = {piece: i for i, piece in enumerate(dict.fromkeys(flat))}
+            order = np.fromiter(map(codes.__getitem__, flat), np.int64, len(flat))
             ids, at = self.merge(list(codes)) if codes else (np.empty(0, np.int64), np.zeros(1, np.int64))
             for name in self.special.keys() & codes.keys():
                 # The first id of the piece stands for all of it.
@@ -128,7 +132,6 @@ class Vocabulary:
             width = np.diff(at)
             for name in self.special.keys() & codes.keys():
                 width[codes[name]] = 1
-            order = np.array(order, np.int64)
             found.append(ids[ranges(at[order], width[order])].astype(np.int32))
             ends = np.concatenate([[0], np.cumsum(width[order])])
             sizes.append(np.diff(ends[np.concatenate([[0], np.cumsum([len(p) for p in run])]).astype(np.int64)]))
@@ -167,7 +170,9 @@ def encode(docs: DataFrame, path: str | None = None, text_col: str = "text", ids
     """
     ship_package(docs.sparkSession)
     vocabulary = Vocabulary.read(path or default_vocabulary())
-    return docs.withColumn(ids_col, F.arrow_udf(lambda texts: vocabulary.encode(texts), "array<int>")(F.col(text_col)))
+    # So marked, it runs once per row; else Spark would put it inside every later expression on the ids.
+    encoded = F.arrow_udf(lambda texts: vocabulary.encode(texts), "array<int>").asNondeterministic()
+    return docs.withColumn(ids_col, encoded(F.col(text_col)))
 
 
 def decode(docs: DataFrame, path: str | None = None, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
