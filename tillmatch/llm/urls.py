@@ -5,12 +5,14 @@ rule fits, the longest one decides, and the URL also counts as a labelled
 example. Every other URL is judged by the template it belongs to:
 
 1. Path segments that vary become wildcards: those with a digit at once, and
-   those that are rare among the segments in the same place of their host.
+   at every place of the path those that are rare, or met once only, among the
+   host's URLs with as many segments. Labels are summed per host and template.
 2. The branches of a host (first segment of the template) whose labelled share
    of blocked URLs does not differ significantly from the rest of the host are
-   merged with it.
+   merged with it, and so are those without labels.
 3. A template is blocked when its share of blocked labels, smoothed towards
-   its branch, and that towards the same branch of all hosts, is high enough.
+   its branch, and that towards its host, is high enough. On a host without any
+   label, the same branch of all hosts decides.
 
 URLs are counted per template before anything is shuffled, so a host with a
 large part of all pages costs no more than its number of templates.
@@ -79,34 +81,51 @@ def rough_template(path: Column) -> Column:
     return F.regexp_replace(path, r"/[^/.0-9]*+[0-9][^/.]*+", "/*")
 
 
-def judge_templates(urls: DataFrame) -> DataFrame:
-    """``urls``: host, rough template, ``n`` URLs, ``labelled`` and ``blocked`` ones
-    of them. One row per host and rough template with ``template`` and ``reject``."""
-    first, rest = F.split_part("rough", F.lit("/"), F.lit(2)), F.regexp_extract("rough", r"^/[^/]*(.*)", 1)
-    segments = urls.select("*", first.alias("first"), rest.alias("rest"))
+def generalise(urls: DataFrame) -> DataFrame:
+    """``urls`` (host, rough template, ``n`` URLs and more) with ``template``, in
+    which every segment that varies is ``*`` and its ending."""
+    split = urls.withColumn("segments", F.split("rough", "/")).withColumn("places", F.size("segments"))
+    seen = split.select("host", "places", "n", F.posexplode("segments").alias("place", "segment")).where("segment <> ''")
+    seen = seen.groupBy("host", "places", "place", "segment").agg(F.sum("n").alias("n"))
+    totals = seen.groupBy("host", "places", "place").agg(F.sum("n").alias("total"))
+    common = seen.join(totals, ["host", "places", "place"]).where((F.col("n") > 1) & (F.col("n") >= LITERAL_SHARE * F.col("total")))
+    literal = common.groupBy("host", "places").agg(F.collect_list(F.concat_ws("/", "place", "segment")).alias("literal"))
+
+    def named(segment: Column, place: Column) -> Column:
+        kept = (segment == "") | F.coalesce(F.array_contains("literal", F.concat_ws("/", place, segment)), F.lit(False))
+        return F.when(kept, segment).otherwise(F.concat(F.lit("*"), F.regexp_extract(segment, r"\.[A-Za-z]+$", 0)))
+
+    template = F.array_join(F.transform("segments", named), "/")
+    return split.join(literal, ["host", "places"], "left").select(*urls.columns, template.alias("template"))
 
-    totals = segments.groupBy("host").agg(
-        F.sum("n").alias("host_n"), F.sum("labelled").alias("host_labelled"), F.sum("blocked").alias("host_blocked")
-    )
-    branches = segments.groupBy("host", "first").agg(F.sum("n").alias("branch_n"), F.sum("labelled").alias("l"), F.sum("blocked").alias("b"))
-    branches = branches.join(totals, "host")
-    literal = F.when(F.col("branch_n") >= LITERAL_SHARE * F.col("host_n"), F.col("first")).otherwise("*")
-    other_l, other_b = F.col("host_labelled") - F.col("l"), F.col("host_blocked") - F.col("b")
-    pooled = F.try_divide("host_blocked", "host_labelled")
-    error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), "l") + F.try_divide(F.lit(1), other_l)))
-    alike = F.abs(F.try_divide("b", "l") - F.try_divide(other_b, other_l)) <= DIFFERENT_FROM * error
-    branches = branches.select("host", "first", literal.alias("literal"), "l", "b", F.coalesce(alike, F.lit(False)).alias("alike"), "host_labelled", "host_blocked")
 
-    everywhere = branches.groupBy("literal").agg(F.sum("l").alias("all_l"), F.sum("b").alias("all_b"))
-    branches = branches.join(everywhere, "literal")
-    wide = (F.col("all_b") + PRIOR_WEIGHT * 0.5) / (F.col("all_l") + PRIOR_WEIGHT)
-    own_l, own_b = (F.when(F.col("alike"), F.col(h)).otherwise(F.col(o)) for h, o in (("host_labelled", "l"), ("host_blocked", "b")))
-    branches = branches.select("host", "first", "literal", ((own_b + PRIOR_WEIGHT * wide) / (own_l + PRIOR_WEIGHT)).alias("branch_share"))
+def _smoothed(blocked: Column | str, labelled: Column | str, towards: Column | str) -> Column:
+    blocked, labelled, towards = (F.col(c) if isinstance(c, str) else c for c in (blocked, labelled, towards))
+    return (blocked + PRIOR_WEIGHT * towards) / (labelled + PRIOR_WEIGHT)
+
+
+def judge_templates(urls: DataFrame) -> DataFrame:
+    """``urls``: host, template, ``labelled`` URLs and ``blocked`` ones of them. One
+    row per host and template with ``blocked_share`` and ``reject``."""
+    sums = lambda l, b: (F.sum(l).alias("l"), F.sum(b).alias("b"))
+    leaves = urls.groupBy("host", "template").agg(*sums("labelled", "blocked")).withColumn("first", F.split_part("template", F.lit("/"), F.lit(2)))
+    branches = leaves.groupBy("host", "first").agg(*sums("l", "b"))
+    hosts = branches.groupBy("host").agg(F.sum("l").alias("host_l"), F.sum("b").alias("host_b"))
+    same_branch = branches.groupBy("first").agg(*sums("l", "b")).select("first", _smoothed("b", "l", F.lit(0.5)).alias("same_branch"))
+    overall = hosts.agg(*sums("host_l", "host_b")).select(_smoothed("b", "l", F.lit(0.5)).alias("overall"))
+
+    other_l, other_b = F.col("host_l") - F.col("l"), F.col("host_b") - F.col("b")
+    pooled = F.try_divide("host_b", "host_l")
+    error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), "l") + F.try_divide(F.lit(1), other_l)))
+    differs = F.abs(F.try_divide("b", "l") - F.try_divide(other_b, other_l)) > DIFFERENT_FROM * error
+    host_share = F.when(F.col("host_l") > 0, _smoothed("host_b", "host_l", "overall")).otherwise(F.col("same_branch"))
+    # Without labels in the branch or outside it there is no difference to see.
+    branch_share = F.when(differs, _smoothed("b", "l", host_share)).otherwise(host_share)
+    branches = branches.join(hosts, "host").join(same_branch, "first").crossJoin(F.broadcast(overall))
+    branches = branches.select("host", "first", branch_share.alias("branch_share"))
 
-    leaves = segments.join(branches, ["host", "first"])
-    share = (F.col("blocked") + PRIOR_WEIGHT * F.col("branch_share")) / (F.col("labelled") + PRIOR_WEIGHT)
-    template = F.when(F.col("rough") == "", "").otherwise(F.concat(F.lit("/"), "literal", "rest"))
-    return leaves.select("host", "rough", template.alias("template"), share.alias("blocked_share"), (share >= BLOCK_FROM).alias("reject"))
+    share = _smoothed("b", "l", "branch_share")
+    return leaves.join(branches, ["host", "first"]).select("host", "template", share.alias("blocked_share"), (share >= BLOCK_FROM).alias("reject"))
 
 
 def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -125,7 +144,9 @@ def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     counted = parts.groupBy("host", "rough").agg(
         F.count("*").alias("n"), F.count("fit").alias("labelled"), F.count_if(by_rule == "block").alias("blocked")
     )
-    judged = parts.join(judge_templates(counted), ["host", "rough"], "left")
+    templates = generalise(counted)
+    leaves = templates.select("host", "rough", "template").join(judge_templates(templates), ["host", "template"])
+    judged = parts.join(leaves, ["host", "rough"], "left")
     verdict = F.coalesce(by_rule, F.when(F.col("reject"), "block").otherwise("allow"))
     return judged.select(
         F.col("id").alias(id_col), "host", "path", F.get(names, "fit").alias("rule"), verdict.alias("verdict"), "template", "blocked_share"
