@@ -17,9 +17,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmatch.llm.samples import distinct_texts
 from tillmatch.llm.words import FOLDED, Run, ranges, runs
 from tillmatch.session import ship_package
 
@@ -101,12 +102,10 @@ class LanguageModel:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
 
-def train(labelled: DataFrame, path: str, text_col: str = "text", lang_col: str = "lang", order: Column | None = None, sample: int = 4000) -> LanguageModel:
-    """Piece probabilities from at most ``sample`` labelled texts, the first by ``order``."""
-    order = F.xxhash64(text_col) if order is None else order
-    rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    rows = rows.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), order.alias("o")).orderBy("o", "text").limit(sample).toArrow()
-    pieces, texts, langs = read_pieces(path), rows["text"].combine_chunks(), np.array(rows["lang"].to_pylist(), object)
+def train(labelled: DataFrame, path: str, text_col: str = "text", lang_col: str = "lang", sample: int = 1000) -> LanguageModel:
+    """Piece probabilities from about ``sample`` distinct texts of each language."""
+    rows = distinct_texts(labelled.select(F.col(lang_col).alias("label"), F.col(text_col).alias("text")), sample)
+    pieces, texts, langs = read_pieces(path), rows["text"].combine_chunks(), np.array(rows["label"].to_pylist(), object)
     languages = sorted(set(langs))
     counts = np.zeros((len(pieces), len(languages)))
     for run in runs(texts) if languages else ():

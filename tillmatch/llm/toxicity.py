@@ -16,10 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmatch.llm.samples import distinct_texts
 from tillmatch.llm.words import FOLDED, Run, runs, span_hashes
 from tillmatch.session import ship_package
 
@@ -198,9 +200,10 @@ def fit(toxic: list[np.ndarray], clean: list[np.ndarray]) -> ToxicityModel:
 
 
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", sample: int = 2000) -> ToxicityModel:
-    """Learns from at most ``sample`` toxic and as many other texts, those with the smallest text hashes."""
-    rows = labelled.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(label_col).alias("label"), F.xxhash64(text_col).alias("o"))
-    texts = [rows.where(F.col("label") == tag).orderBy("o", "text").limit(sample).select("text").toArrow()["text"].combine_chunks() for tag in (1, 0)]
+    """Learns from about ``sample`` distinct toxic and as many other texts, those with the smallest text hashes."""
+    rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
+    found = distinct_texts(rows, sample)
+    texts = [found.filter(pc.equal(found["label"], tag))["text"].combine_chunks() for tag in (1, 0)]
     return fit(*[_without_copies(_per_text(t)) for t in texts])
 
 
