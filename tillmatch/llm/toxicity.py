@@ -27,14 +27,12 @@ from tillmatch.session import ship_package
 
 # A word's features: all of it, and its first so many bytes.
 BEGINNINGS = (5, 7)
-# A telling word is in this share of the toxic documents or more, and at most
-# this much as common in others; the chance that any word gets there by luck is bounded.
-LEAST_SHARE, MOST_OTHERS, LUCK = 0.02, 0.03, 0.01
-# Words on each side of a telling one that training looks at.
-REACH = 8
+# A telling word is at most this much as common in other documents as in toxic
+# ones; the chance that any word gets there by luck is bounded.
+MOST_OTHERS, LUCK = 0.03, 0.01
 EPOCHS, STEP, WEIGHT_DECAY = 40, 0.5, 1e-4
-# Telling words of one document that training looks at.
-MOST_WINDOWS = 5
+# Very frequent words would overshoot without these bounds on their steps.
+MOST_PULL, MOST_DECAY = 20, 2000
 # Smallest shingle hashes by which copies know each other, edited ones included.
 MARKS = 16
 
@@ -54,7 +52,8 @@ def _features(run: Run) -> np.ndarray:
 
 def _next(ratio: np.ndarray, change: np.ndarray) -> np.ndarray:
     """Log-odds that the next word is toxic before it is seen, given those of this one."""
-    return np.logaddexp(ratio + change[1, 1], change[0, 1]) - np.logaddexp(ratio + change[1, 0], change[0, 0])
+    odds, factor = np.exp(np.clip(ratio, -300, 300)), np.exp(change)
+    return np.log((odds * factor[1, 1] + factor[0, 1]) / (odds * factor[1, 0] + factor[0, 0]))
 
 
 def _pass(scores: np.ndarray, first: np.ndarray, change: np.ndarray) -> np.ndarray:
@@ -75,11 +74,15 @@ def _pass(scores: np.ndarray, first: np.ndarray, change: np.ndarray) -> np.ndarr
     return message
 
 
-def _marginals(scores: np.ndarray, first: np.ndarray, change: np.ndarray) -> np.ndarray:
-    """Probability of each word to be toxic; ``first`` marks the first word of each text."""
+def _both_sides(scores: np.ndarray, first: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-odds of each word from itself and those before it, and from itself and those after it."""
     last = np.append(first[1:], True)
-    odds = scores + _pass(scores, first, change) + _pass(scores[::-1], last[::-1], change.T)[::-1]
-    return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
+    return scores + _pass(scores, first, change), scores + _pass(scores[::-1], last[::-1], change.T)[::-1]
+
+
+def _marginals(scores: np.ndarray, forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
+    """Probability of each word to be toxic."""
+    return 1 / (1 + np.exp(-np.clip(forward + backward - scores, -50, 50)))
 
 
 @dataclass(frozen=True)
@@ -98,7 +101,7 @@ class ToxicityModel:
         scores = self.bias + (np.where(known, self.weights[place], 0.0).sum(axis=1) if len(self.features) else np.zeros(len(found)))
         first = np.zeros(len(scores), bool)
         first[run.words[:-1][run.words[:-1] < run.words[1:]]] = True
-        return _marginals(scores, first, self.change)
+        return _marginals(scores, *_both_sides(scores, first, self.change))
 
     def score(self, texts: pa.Array) -> pa.Array:
         """``score`` of each text and its toxic ``spans`` as starts and ends in code points."""
@@ -151,27 +154,21 @@ def _telling(toxic: list[np.ndarray], clean: list[np.ndarray]) -> np.ndarray:
     rest = np.where(part < 1, (1 - part) * np.log(np.maximum(1 - part, 1e-300) / (1 - share)), 0)
     surprise = (n + in_clean) * (part * np.log(part / share) + rest)
     sure = (part > share) & (surprise >= np.log(max(len(features), 1) / LUCK))
-    return features[sure & few & (n >= LEAST_SHARE * len(toxic)) & (features > 0)]
+    return features[sure & few & (features > 0)]
 
 
 def fit(toxic: list[np.ndarray], clean: list[np.ndarray]) -> ToxicityModel:
-    """Gradient ascent on the likelihood of the tags around telling words and of clean text."""
+    """Gradient ascent on the likelihood of the tags of all words of the texts."""
     telling = _telling(toxic, clean)
-    windows, tags = [], []
-    for i, text in enumerate([*toxic, *clean]):
-        tells = np.isin(text, telling).any(axis=1)
-        centres = np.flatnonzero(tells) if tells.any() else np.array([len(text) // 2])
-        tag = tells & (i < len(toxic))  # a clean text has no toxic word, whatever it looks like
-        for c in centres[:MOST_WINDOWS]:
-            near = slice(max(0, c - REACH), c + REACH + 1)
-            windows.append(text[near])
-            tags.append(tag[near])
+    texts = [*toxic, *clean]
     change, bias = np.zeros((2, 2)), -3.0
-    if not windows:
+    if not texts:
         return ToxicityModel(telling, np.zeros(len(telling)), bias, change)
-    found, tag = np.concatenate(windows), np.concatenate(tags)
+    found, sizes = np.concatenate(texts), [len(t) for t in texts]
+    tag = np.isin(found, telling).any(axis=1)
+    tag[sum(sizes[: len(toxic)]) :] = False  # a clean text has no toxic word, whatever it looks like
     first = np.zeros(len(tag), bool)
-    first[np.concatenate([[0], np.cumsum([len(w) for w in windows])[:-1]])] = True
+    first[np.concatenate([[0], np.cumsum(sizes)[:-1]])] = True
     features = np.unique(found[found > 0])
     place = np.searchsorted(features, found)
     known = found > 0
@@ -182,15 +179,12 @@ def fit(toxic: list[np.ndarray], clean: list[np.ndarray]) -> ToxicityModel:
     gold = np.array([[np.sum((tag[follow - 1] == a) & (tag[follow] == b)) for b in (0, 1)] for a in (0, 1)])
     for _ in range(EPOCHS):
         scores = bias + np.where(known, weights[place], 0).sum(axis=1)
-        p = _marginals(scores, first, change)
-        miss = tag - p
+        forward, backward = _both_sides(scores, first, change)
+        miss = tag - _marginals(scores, forward, backward)
         pull = np.bincount(place[known], np.broadcast_to(miss[:, None], found.shape)[known], len(features))
-        weights += STEP * (pull / np.sqrt(uses) - WEIGHT_DECAY * uses * weights)
+        weights += STEP * (pull / np.maximum(np.sqrt(uses), uses / MOST_PULL) - WEIGHT_DECAY * np.minimum(uses, MOST_DECAY) * weights)
         bias += STEP * miss.mean()
         # Expected changes of tag, from the messages on both sides of each pair.
-        forward = scores + _pass(scores, first, change)
-        last = np.append(first[1:], True)
-        backward = scores + _pass(scores[::-1], last[::-1], change.T)[::-1]
         joint = np.stack([a * forward[follow - 1] + b * backward[follow] + change[a, b] for a in (0, 1) for b in (0, 1)])
         joint = np.exp(joint - joint.max(axis=0))
         expected = (joint / joint.sum(axis=0)).sum(axis=1).reshape(2, 2)
