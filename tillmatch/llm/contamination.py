@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillmatch.llm.spans import let
 from tillmatch.operators.joins import broadcast_if_small
+from tillmatch.session import fresh_dir
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
@@ -63,11 +64,27 @@ def find_leaks(
     items = items.where("item is not null and size(hashes) > 0").groupBy("item").agg(F.array_distinct(F.flatten(F.collect_list("hashes"))).alias("hashes"))
 
     shingles = texts.select("doc", F.explode(shingle_hashes(F.col("text"))).alias("hash"))
-    candidates = shingles.join(broadcast_if_small(item_signatures(items)), "hash").select("doc", "item").distinct()
+    path = fresh_dir(docs.sparkSession, "leak-candidates")
+    shingles.join(broadcast_if_small(item_signatures(items)), "hash").select("doc", "item").distinct().write.parquet(path)
+    candidates = docs.sparkSession.read.parquet(path)
 
-    # Only documents with a candidate are read again, and only for their items.
-    found = texts.join(candidates, "doc").join(broadcast_if_small(items), "item")
+    # Only documents with a candidate are looked at again, and only for their items.
+    found = texts.join(broadcast_if_small(candidates), "doc").join(broadcast_if_small(items), "item")
     shared = F.size(F.array_intersect("hashes", shingle_hashes(F.col("text"))))
     proven = found.select("doc", "item", shared.alias("shared"), F.size("hashes").alias("item_shingles"))
     proven = proven.where(F.col("shared") * 100 >= F.col("item_shingles") * LEAST_PERCENT)
     return proven.groupBy(F.col("doc").alias(id_col), F.col("item").alias(item_id_col)).agg(F.max("shared").alias("shared"), F.first("item_shingles").alias("item_shingles"))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text holds no item of the benchmark.
+
+    Rows go by their own text alone, so ids may be null or repeated. Rows with a
+    null or empty text stay, and so do all columns.
+    """
+    text_hash = F.xxhash64(F.col(text_col))
+    texts = docs.select(text_hash.alias("text_hash"), F.col(text_col).alias("text"))
+    leaks = find_leaks(texts, benchmark, "text_hash", "text", item_id_col, item_text_col).select("text_hash").distinct()
+    rows = docs.select(F.struct("*").alias("row"), text_hash.alias("own_hash"))
+    kept = rows.join(broadcast_if_small(leaks), F.col("own_hash") == F.col("text_hash"), "left_anti")
+    return kept.select([F.col("row")[name].alias(name) for name in docs.columns])

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmatch.llm import bpe, contamination, language, pages, personal, quality, secrets, similar, toxicity, urls
+from tillmatch.llm import bpe, contamination, language, minhash, pages, personal, quality, secrets, similar, toxicity, urls
 from tillmatch.llm.spans import count_of, joined
 from tillmatch.operators.joins import broadcast_if_small
 from tillmatch.sources.tables import table_path
@@ -94,3 +94,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     found = toxicity.score_toxicity(docs, model)
     spans = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["start"], s["end"])), ",")
     return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), spans.alias("toxic_spans"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies each document belongs to, and whether it is the one to keep."""
+    return minhash.mark_near_duplicates(_read(spark, data_dir, "documents"))

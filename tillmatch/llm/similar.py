@@ -3,43 +3,21 @@
 Two documents are linked when the sets of their five-word shingles overlap by
 80 % or more of their union. Groups are the connected components of links.
 
-Finding candidates. Documents are put in classes by set size, and each class
-cuts the range of hashes into more parts than two linked sets can differ in.
-Linked sets therefore agree in all of some part, and documents that agree in a
-part meet at the one with the smallest id among them, their pivot. A passage
-that many documents share rarely fills a part, so it brings few of them together.
-
-Joining. The sets around each pivot go into a prefix tree, rarest shingle
-first. Sets with the same beginning share its overlaps with all others, and a
-branch is left as soon as no set below it can reach the overlap it needs. Large
-groups are dealt out as pairs of blocks, so no task holds a whole one.
+The sets that one task compares go into a prefix tree, rarest shingle first.
+Sets with the same beginning share its overlaps with all others, and a branch is
+left as soon as no set below it can reach the overlap it needs.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
-from tillmatch.llm.components import connected_components
-from tillmatch.llm.words import mix, ranges, runs
-from tillmatch.operators.joins import broadcast_if_small
-from tillmatch.session import fresh_dir, ship_package
 
-_U = np.uint64
-# Sizes of a class go up to this many times its smallest.
-CLASS_GROWTH = 1.5
-# Up to this size every shingle is most likely a part of its own.
-SMALL_SET = 24
-# Documents of one pivot that one task joins, and words it holds at most beyond one document.
-BLOCK_DOCS = 1000
-BLOCK_WORDS = 1_000_000
+from tillmatch.llm.candidates import Comparison, group_documents, keep_one_of_each
+from tillmatch.llm.words import ranges
 
 
 def needed_overlap(a, b):
@@ -47,73 +25,6 @@ def needed_overlap(a, b):
     return -(-4 * (a + b) // 9)
 
 
-def _parts(size: int) -> int:
-    """Parts for sets of up to ``size`` shingles.
-
-    Linked sets of that size differ in 2/9 of it at most. There must be more
-    parts with shingles than that; six standard deviations are allowed for.
-    """
-    if size <= SMALL_SET:
-        return 1 << 16
-    differing = 2 * size // 9
-    for parts in range(differing + 1, 4 * size):
-        fill = size / parts
-        empty = parts * math.exp(-fill)
-        spread = math.sqrt(max(parts * math.exp(-fill) * (1 - (1 + fill) * math.exp(-fill)), 0))
-        if parts - empty - 6 * spread - 2 >= differing + 1:
-            return parts
-    return 4 * size
-
-
-def _class_ends() -> list[int]:
-    ends = [SMALL_SET]
-    while ends[-1] < 1 << 40:
-        ends.append(int(ends[-1] * CLASS_GROWTH))
-    return ends
-
-
-CLASS_ENDS = _class_ends()
-
-
-def part_keys(hashes: np.ndarray) -> np.ndarray:
-    """A key for each part of a set that holds shingles; ``hashes`` are distinct and sorted.
-
-    Sets near the end of their class also take part in the next one.
-    """
-    own = int(np.searchsorted(CLASS_ENDS, len(hashes)))
-    classes = [own] + ([own + 1] if 10 * len(hashes) >= 8 * (CLASS_ENDS[own] + 1) else [])
-    spread = mix(hashes)
-    keys = []
-    for size_class in classes:
-        part = ((hashes >> _U(32)) * _U(_parts(CLASS_ENDS[size_class]))) >> _U(32)
-        starts = np.concatenate([[0], np.flatnonzero(part[1:] != part[:-1]) + 1])
-        keys.append(mix(np.add.reduceat(spread, starts) + mix(part[starts] + _U(size_class << 40))))
-    return np.concatenate(keys)
-
-
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The distinct shingle hashes of each text, sorted; A-Z count as a-z."""
-    for run in runs(texts):
-        hashes, bounds = run.shingle_hashes(run.word_hashes(fold_case=True))
-        for i in range(len(run)):
-            yield np.unique(hashes[bounds[i] : bounds[i + 1]])
-
-
-def _set_ids(texts: pa.Array) -> pa.Array:
-    """Size of each text's set and an id that equal sets share, null for none."""
-    sizes, ids = [], []
-    for s in shingle_sets(texts):
-        sizes.append(len(s))
-        ids.append(int(mix(np.array([mix(s).sum(dtype=np.uint64) + _U(len(s))]))[0].view(np.int64)) if len(s) else None)
-    return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())], ["n", "set"])
-
-
-def _keys(texts: pa.Array) -> pa.Array:
-    keys = [part_keys(s).view(np.int64) if len(s) else np.empty(0, np.int64) for s in shingle_sets(texts)]
-    bounds = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(keys) if keys else [], pa.int64()))
-
-
 class PrefixTree:
     """Sets of integers in one global order, joined by walking their common beginnings.
 
@@ -172,47 +83,15 @@ class PrefixTree:
                     yield i, int(j)
 
 
-def _forest(links: Iterator[tuple[int, int]], n: int) -> np.ndarray:
-    """For each of ``n`` sets the first set of its component."""
-    root = list(range(n))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
+def _tree_links(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    return PrefixTree(sets).links()
 
-    for i, j in links:
-        a, b = find(i), find(j)
-        root[max(a, b)] = min(a, b)
-    return np.array([find(i) for i in range(n)])
 
+# At 80 % similarity all 32 bands differ for one pair in 20 million.
+AT_80_PERCENT = Comparison(_tree_links, bands=32, rows=4)
 
-def _join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of (block, set, text) sorted by block; gives (a, b) for sets in one component."""
 
-    def joined(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
-        first = _forest(PrefixTree(sets).links(), len(sets))
-        ids = np.array(ids)
-        linked = (first != np.arange(len(ids))) & (ids != ids[first])
-        return pa.RecordBatch.from_arrays([pa.array(ids[first][linked]), pa.array(ids[linked])], ["a", "b"])
-
-    block, ids, sets, words = None, [], [], 0
-    for batch in batches:
-        for b, i, s in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), shingle_sets(batch.column(2))):
-            # Several small blocks are joined at once; that can only find further true links.
-            if b != block and (len(ids) >= BLOCK_DOCS // 2 or words + len(s) > BLOCK_WORDS):
-                yield joined(ids, sets)
-                ids, sets, words = [], [], 0
-            block = b
-            ids.append(i)
-            sets.append(s)
-            words += len(s)
-    if ids:
-        yield joined(ids, sets)
-
-
-def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", how: Comparison = AT_80_PERCENT) -> DataFrame:
     """One row per document: id, ``n_shingles`` and ``component_id``, its group's smallest id.
 
     A text of under five words is one shingle. A null text, an empty one or one
@@ -220,38 +99,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     one group, also rows that repeat an id; ids may be null, and a group whose
     ids are all null has a null id. Further columns of ``docs`` are ignored.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    work = fresh_dir(spark, "similar-groups")
-
-    def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{work}/{name}")
-        return spark.read.parquet(f"{work}/{name}")
-
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sets = written(texts.select("id", F.arrow_udf(_set_ids, "n long, set long")("text").alias("s")).select("id", "s.*"), "sets")
-    # Equal sets are one from here on, held by the smallest of their ids.
-    distinct = sets.where("set is not null and id is not null").groupBy("set").agg(F.min("id").alias("id"), F.max("n").alias("n"))
-
-    keyed = texts.join(broadcast_if_small(distinct.select("id"), 2_000_000), "id", "left_semi")
-    keys = keyed.select("id", F.explode(F.arrow_udf(_keys, "array<long>")("text")).alias("key"))
-    pivot = F.min("id").over(Window.partitionBy("key"))
-    met = keys.select("id", pivot.alias("pivot")).where("id <> pivot").distinct()
-    met = written(met, "met")
+    return group_documents(docs, how, id_col, text_col)
 
-    members = met.union(met.select("pivot", "pivot").distinct()).join(distinct.select("id", "n"), "id")
-    sizes = met.join(distinct.select("id", "n"), "id").groupBy("pivot").agg(F.count("*").alias("docs"), F.sum("n").alias("words"))
-    cuts = F.ceil(F.greatest(F.col("docs") / BLOCK_DOCS, F.col("words") / BLOCK_WORDS)).cast("int")
-    dealt = members.join(sizes.select("pivot", cuts.alias("cuts")), "pivot")
-    dealt = dealt.withColumn("cut", F.pmod(F.xxhash64("id"), "cuts").cast("int"))
-    pairs = F.transform(F.sequence(F.lit(0), F.col("cuts") - 1), lambda c: F.struct(F.least("cut", c).alias("x"), F.greatest("cut", c).alias("y")))
-    blocks = dealt.select("id", F.explode(pairs).alias("p"), "pivot").select("id", F.xxhash64("pivot", "p.x", "p.y").alias("block"))
-    blocks = written(blocks, "blocks")
-    filled = blocks.join(texts.join(broadcast_if_small(blocks.select("id").distinct(), 2_000_000), "id", "left_semi"), "id")
-    links = filled.select("block", "id", "text").repartition("block").sortWithinPartitions("block").mapInArrow(_join_blocks, "a long, b long")
 
-    groups = connected_components(written(links.distinct(), "links"), work)
-    named = distinct.join(groups.withColumnRenamed("node", "id"), "id", "left").select("set", F.coalesce("component", "id").alias("component"))
-    return sets.join(named, "set", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
-    )
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", how: Comparison = AT_80_PERCENT) -> DataFrame:
+    """``docs`` with one row, the one with the smallest id, of each group of near-duplicates."""
+    return keep_one_of_each(docs, how, id_col, text_col)
