@@ -16,17 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmatch.llm import bpe, contamination, quality, secrets, similar
-from tillmatch.operators.joins import broadcast_if_small
 from tillmatch.session import build_session, fresh_dir
 from tillmatch.sources.tables import table_path
 
-# Ids to leave out that are sent to every executor, 16 MB of them at most.
-MOST_SENT_IDS = 2_000_000
-
-
-def _without(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
-    return docs.join(broadcast_if_small(ids.select(key).distinct(), MOST_SENT_IDS), key, "left_anti").select(docs.columns)
-
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that read like ordinary text of their languages."""
@@ -34,27 +26,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row, the one with the smallest id, of each group of near-duplicates.
-
-    Ids may be null or repeated, so rows get a key of their own. It is written
-    with them, as it could change each time it is worked out.
-    """
-    path = fresh_dir(spark, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    rows = spark.read.parquet(path)
-    groups = similar.similar_groups(rows, "_row").select("_row", F.col("component_id").alias("_group"))
-    # Rows that are a group of their own need no comparison.
-    linked = groups.where("_row <> _group")
-    members = linked.union(linked.select("_group", "_group").distinct())
-    ids = rows.select("_row", "doc_id").join(members, "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
-    kept = ids.groupBy("_group").agg(first.alias("first")).select(F.col("first._row").alias("_row"))
-    return _without(rows, members.join(kept, "_row", "left_anti"), "_row").select(docs.columns)
+    """One row, the one with the smallest id, of each group of near-duplicates."""
+    return similar.keep_one_of_each_group(docs)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    return _without(docs, contamination.find_leaks(docs, spark.read.parquet(table_path(data_dir, "benchmark"))))
+    return contamination.without_leaks(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
