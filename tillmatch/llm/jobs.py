@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmatch.llm import bpe, contamination, language, minhash, pages, personal, quality, secrets, similar, toxicity, urls
+from tillmatch.llm import bpe, contamination, language, minhash, pages, personal, phrases, quality, secrets, similar, toxicity, urls
 from tillmatch.llm.spans import count_of, joined
 from tillmatch.operators.joins import broadcast_if_small
 from tillmatch.sources.tables import table_path
@@ -99,3 +99,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies each document belongs to, and whether it is the one to keep."""
     return minhash.mark_near_duplicates(_read(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return phrases.best_collocations(phrases.find_collocations(_read(spark, data_dir, "documents")))

@@ -101,8 +101,11 @@ class Run:
         return mix(total), bounds
 
 
-def runs(texts: pa.Array) -> Iterator[Run]:
-    """The texts in runs of about ``RUN_BYTES``; null counts as empty."""
+def runs(texts: pa.Array, separators: np.ndarray = SPACE) -> Iterator[Run]:
+    """The texts in runs of about ``RUN_BYTES``; null counts as empty.
+
+    ``separators`` says for each byte whether it ends a word.
+    """
     texts = texts.cast(pa.large_string()).fill_null("") if texts.null_count else texts.cast(pa.large_string())
     if not len(texts):
         return
@@ -111,12 +114,12 @@ def runs(texts: pa.Array) -> Iterator[Run]:
     first = 0
     while first < len(texts):
         stop = max(first + 1, int(np.searchsorted(offsets, offsets[first] + RUN_BYTES, "right")) - 1)
-        yield _run(first, data[offsets[first] : offsets[stop]], offsets[first : stop + 1] - offsets[first])
+        yield _run(first, data[offsets[first] : offsets[stop]], offsets[first : stop + 1] - offsets[first], separators)
         first = stop
 
 
-def _run(first: int, data: np.ndarray, texts: np.ndarray) -> Run:
-    letter = ~SPACE[data]
+def _run(first: int, data: np.ndarray, texts: np.ndarray, separators: np.ndarray) -> Run:
+    letter = ~separators[data]
     begins, finishes = letter.copy(), letter.copy()
     begins[1:] &= ~letter[:-1]
     finishes[:-1] &= ~letter[1:]
