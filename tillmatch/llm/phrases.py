@@ -37,11 +37,11 @@ _ENDS_WORD = _ENDS_PIECE.copy()
 _ENDS_WORD[[32, 9]] = True
 
 # Words of the corpus whose phrases meet in one node, and fewest nodes.
-NODE_WORDS = 2_000_000
+NODE_WORDS = 500_000
 FEWEST_NODES = 64
 # Branches of the trie that a task spills one by one, and phrases it holds.
 BRANCHES = 16
-ROOM = 3_000_000
+ROOM = 1_500_000
 FEWEST = 10
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
