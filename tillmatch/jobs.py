@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmatch.plans import exports as X
 from tillmatch.plans import ledger as L
+from tillmatch.plans import order_match as OM
 from tillmatch.plans import quality as Q
 from tillmatch.plans import tender as TD
 from tillmatch.plans.inputs import input_report
@@ -179,6 +180,21 @@ def odd_ledger_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.odd_ledger_references(L.read_ledger_inputs(spark, data_dir, check=False))
 
 
+def match_by_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each completed delivery ticket beside the platform order its comment names."""
+    return OM.match_by_order_id(L.read_ledger_inputs(spark, data_dir, check=False))
+
+
+def daily_gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store-day's gap between till and platform, split into its causes."""
+    return OM.daily_gap_causes(OM.match_by_order_id(L.read_ledger_inputs(spark, data_dir, check=False)))
+
+
+def restated_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store-days whose platform sales changed after they were first reported."""
+    return OM.restated_store_days(read_table(spark, data_dir, "delivery_orders"), read_table(spark, data_dir, "store_directory"))
+
+
 # ------------------------------------------------------------------ checks
 
 
@@ -203,6 +219,16 @@ def tender_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return TD.tender_detail(TD.read_tender_inputs(spark, data_dir, check=False))
 
 
+def tender_detail_by_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tender audit paired by time, with the minutes between payment and order."""
+    return TD.tender_detail_by_sequence(TD.read_tender_inputs(spark, data_dir, check=False))
+
+
+def tender_daily_pair_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store-day of the tender pairing: summed difference and pairs by kind."""
+    return TD.tender_daily_pair_variance(TD.read_tender_inputs(spark, data_dir, check=False))
+
+
 def tender_store_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store-facing view of the tender pairs (sheet ANALISIS TIENDA)."""
     view = TD.tender_store_view(TD.tender_detail(TD.read_tender_inputs(spark, data_dir, check=False)))

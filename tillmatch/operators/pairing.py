@@ -46,6 +46,11 @@ def sequence_order(number: str = "order_id", ts: str = "ts") -> RowOrder:
     )
 
 
+def time_order(ts: str = "ts") -> RowOrder:
+    """Ascending time, ties in file order; rows need a time."""
+    return RowOrder([F.col(ts).asc(), F.col("source_file").asc_nulls_last(), F.col("row_no").asc_nulls_last()], F.date_trunc("minute", F.col(ts)))
+
+
 def prefixed(df: DataFrame, renames: dict[str, str]) -> DataFrame:
     """Select and rename a side's columns in one projection."""
     return df.select(*[F.col(src).alias(dst) for src, dst in renames.items()])

@@ -24,9 +24,10 @@ from tillmatch.functions.money import (
     zero_if_null,
 )
 from tillmatch.functions.text import STORE_SUFFIX, file_stem, match_key
+from tillmatch.functions.timefmt import minutes_between
 from tillmatch.operators import layouts
 from tillmatch.operators.footers import drop_file_footers
-from tillmatch.operators.pairing import amount_order, pair_ranked, rank_side
+from tillmatch.operators.pairing import amount_order, pair_ranked, rank_side, time_order
 from tillmatch.operators.totals import daily_totals
 from tillmatch.plans.inputs import require_inputs
 from tillmatch.sources.tables import TENDER_INPUTS, read_table
@@ -121,11 +122,13 @@ def tender_summary(inputs: TenderInputs) -> DataFrame:
     )
 
 
-def tender_pairs(inputs: TenderInputs) -> DataFrame:
+def tender_pairs(inputs: TenderInputs, strategy: str = "amount") -> DataFrame:
     """The n-th largest platform payment beside the n-th largest active
-    platform order of each store-day; undated rows stay unpaired with no rank."""
-    pos = rank_side(platform_tenders(inputs), amount_order(), "rank", None)
-    platform = rank_side(active_export_orders(inputs), amount_order(), "rank", None)
+    platform order of each store-day, or the n-th by time with the strategy
+    ``sequence``; undated rows stay unpaired with no rank."""
+    order = {"amount": amount_order, "sequence": time_order}[strategy]()
+    pos = rank_side(platform_tenders(inputs), order, "rank", None)
+    platform = rank_side(active_export_orders(inputs), order, "rank", None)
     pos = pos.renamed({
         "store": "pos_store", "employee": "employee", "ts": "pos_ts", "day": "pos_day", "time": "pos_time",
         "order_id": "pos_order_id", "amount": "pos_amount", "rank": "pos_rank",
@@ -149,6 +152,7 @@ def tender_pairs(inputs: TenderInputs) -> DataFrame:
         F.coalesce("pos_store", "platform_store").alias("store"),
         F.coalesce("pos_day", "platform_day").alias("day"),
         F.coalesce("pos_rank", "platform_rank").alias("rank"),
+        minutes_between(c("pos_ts"), c("platform_ts")).alias("minutes_lag"),
         "pos_rank",
         match_key(c("pos_store"), c("pos_day"), c("pos_rank")).alias("pos_key"),
         "pos_store", "employee", "pos_ts", "pos_day", "pos_time", "pos_order_id",
@@ -168,6 +172,31 @@ def tender_detail(inputs: TenderInputs, pairs: DataFrame | None = None) -> DataF
     return pairs.select(*DETAIL_COLUMNS)
 
 
+def tender_detail_by_sequence(inputs: TenderInputs) -> DataFrame:
+    """The audit paired by time, with the minutes between payment and order."""
+    columns = [*DETAIL_COLUMNS[:3], "minutes_lag", *DETAIL_COLUMNS[3:]]
+    return tender_pairs(inputs, "sequence").select(*columns)
+
+
+def tender_daily_pair_variance(inputs: TenderInputs) -> DataFrame:
+    """Per store-day of the pairing: summed difference and pair counts by kind.
+
+    Rows pair by position, so the counts and totals of both sides say it all and
+    no row is ranked. Rows without a store are never paired.
+    """
+    sides = [platform_tenders(inputs).select("store", "day", "amount", F.lit(True).alias("pos")), active_export_orders(inputs).select("store", "day", "amount", F.lit(False).alias("pos"))]
+    count = lambda kept: F.count(F.when(kept, F.lit(1))).cast("bigint")
+    total = lambda kept: money_sum(F.when(kept, c("amount")))
+    days = sides[0].unionByName(sides[1]).where(c("day").isNotNull()).groupBy("store", "day").agg(
+        pair_variance(total(c("pos")), total(~c("pos"))).alias("variance"), count(c("pos")).alias("payments"), count(~c("pos")).alias("orders")
+    )
+    both = F.when(c("store").isNull(), F.lit(0).cast("bigint")).otherwise(F.least("payments", "orders"))
+    return days.select(
+        "store", "day", "variance", (c("payments") + c("orders") - both).alias("pairs"), both.alias("two_sided"),
+        (c("payments") - both).alias("pos_only"), (c("orders") - both).alias("platform_only"),
+    )
+
+
 def tender_store_view(detail: DataFrame) -> DataFrame:
     """Store-facing view of the tender pairs (sheet ANALISIS TIENDA)."""
     return detail.select(*STORE_VIEW_COLUMNS)
