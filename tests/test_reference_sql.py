@@ -25,6 +25,7 @@ SAME_RESULT = {
     "tender_summary_incremental": "tender_summary",
     "pos_tickets_incremental_load": "canonical_pos_orders",
     "write_csv_roundtrip": "canonical_tenders",
+    "collect_store_workbooks": "ledger_summary",
 }
 
 CASES = [(name, JOB_OF_SQL.get(name) or getattr(jobs, name), name) for name in available()]

@@ -355,18 +355,22 @@ def _written_manifest(spark: SparkSession, manifest: DataFrame, run: str) -> Dat
     return read_dataset(spark, path, ["store", "sheet", "rows", "path"])
 
 
+def _write_once(spark: SparkSession, df: DataFrame, run: str, name: str) -> DataFrame:
+    return read_dataset(spark, write_dataset(df, dataset_path(run, name)), df.columns)
+
+
 def write_store_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One workbook per store with the four sheets of a ledger run; returns
-    the manifest. The ledger pairs are computed once, in the same job."""
+    the manifest. The pairs are computed once and serve both pair sheets."""
     inputs = L.read_ledger_inputs(spark, data_dir)
-    pairs = L.ledger_pairs(inputs, "amount")
+    run = fresh_dir(spark, "store-workbooks")
+    detail = _write_once(spark, L.ledger_detail(inputs, "amount"), run, "ANALISIS_PWR_PEDYA")
     sheets = [
         Sheet("CUADRE", L.ledger_summary(inputs), "store", day_col="day"),
-        Sheet("ANALISIS_PWR_PEDYA", pairs, "store", "day", "rank", columns=L.DETAIL_COLUMNS),
-        Sheet("ANALISIS_TIENDA", pairs, "store", "day", "rank", columns=L.STORE_VIEW_COLUMNS),
+        Sheet("ANALISIS_PWR_PEDYA", detail, "store", "day", "rank"),
+        Sheet("ANALISIS_TIENDA", detail, "store", "day", "rank", columns=L.STORE_VIEW_COLUMNS),
         Sheet("CANCELADAS", L.cancelled_orders(inputs), "store"),
     ]
-    run = fresh_dir(spark, "store-workbooks")
     return _written_manifest(spark, write_workbooks(sheets, f"{run}/workbooks"), run)
 
 
@@ -374,16 +378,22 @@ def write_tender_store_workbooks(spark: SparkSession, data_dir: str) -> DataFram
     """One workbook per store with the three sheets of a tender run; the
     store view goes to the store of its pair."""
     inputs = TD.read_tender_inputs(spark, data_dir)
-    pairs = TD.tender_pairs(inputs)
     sheets = [
         Sheet("CUADRE", TD.tender_summary(inputs), "store", day_col="day"),
-        Sheet("ANALISIS TIENDA", pairs, "store", "day", "rank", columns=TD.STORE_VIEW_COLUMNS),
+        Sheet("ANALISIS TIENDA", TD.tender_detail(inputs), "store", "day", "rank", columns=TD.STORE_VIEW_COLUMNS),
         Sheet("ORDENES CANCELADAS", TD.tender_cancelled_orders(inputs), "store"),
     ]
     run = fresh_dir(spark, "tender-workbooks")
     return _written_manifest(spark, write_workbooks(sheets, f"{run}/workbooks"), run)
 
 
+def collect_store_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary sheets of a run's store workbooks, gathered into one table."""
+    manifest = write_store_workbooks(spark, data_dir)
+    folder = manifest.select("path").first()["path"].rsplit("/", 1)[0]
+    return L.collect_summaries(spark, folder)
+
+
 # ------------------------------------------------------------------ quality
 
 

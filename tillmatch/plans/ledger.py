@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillmatch.functions.money import MONEY, money_sum, pair_variance, whole_units
 from tillmatch.functions.text import equal_or_false, match_key, reference_pieces, reference_store, strip_float_suffix
@@ -23,6 +24,7 @@ from tillmatch.operators.pairing import RankedSide, amount_order, pair_ranked, r
 from tillmatch.operators.totals import daily_totals
 from tillmatch.plans.inputs import require_inputs
 from tillmatch.sources.tables import LEDGER_INPUTS, read_table
+from tillmatch.sources.workbooks import scan_sheets
 
 c = F.col
 
@@ -30,6 +32,11 @@ SUMMARY_COLUMNS = [
     "day", "store", "ledger_amount", "platform_day", "platform_store", "platform_total", "variance", "residual",
 ]
 
+SUMMARY_TYPES = (
+    "day date, store string, ledger_amount decimal(18,2), platform_day date, platform_store string, "
+    "platform_total decimal(18,2), variance decimal(18,2), residual decimal(18,2)"
+)
+
 DETAIL_COLUMNS = [
     "store", "day", "rank", "whole_unit_gap", "order_ref", "ref_matches", "is_cancelled",
     "pos_store", "pos_ts", "pos_day", "pos_time", "order_type", "pos_status", "pos_order_id",
@@ -149,6 +156,11 @@ def summarize_lines(lines: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
+def collect_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary lines in all store workbooks below ``folder``, with real dates and amounts."""
+    return scan_sheets(spark, folder, "CUADRE", T.StructType.fromDDL(SUMMARY_TYPES))
+
+
 def ledger_summary_from_pairs(inputs: LedgerInputs, strategy: str = "amount") -> DataFrame:
     """The same summary with the variance summed over the order pairs; kept
     as a cross-check of the aggregate route."""

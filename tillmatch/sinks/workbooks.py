@@ -1,43 +1,42 @@
 """One multi-sheet ``.xlsx`` workbook per store, written by executor tasks.
 
-All tables of a run are stacked as (store, sheet, sort keys, row as JSON),
-hash-partitioned by store and sorted within partitions, so each task streams
-the workbooks of its stores sheet by sheet without holding a whole store in
-memory. The job returns a manifest: rows per (store, sheet) and the
+All tables of a run are stacked as rows of (store, sheet, sort keys, cells).
+First, tasks render stretches of them as compressed sheet rows; a store's table is
+cut by day and rank, so a large store spreads over many tasks. Then one task per
+store joins its finished stretches, which are a small part of the rows' size, into
+the workbook. The job returns a manifest: rows per (store, sheet) and the
 workbook's path.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import urllib.parse
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillmatch.session import ship_package
-from tillmatch.sinks.xlsx import MAX_SHEET_ROWS, WorkbookWriter
+from tillmatch.sinks.xlsx import MAX_SHEET_ROWS, Piece, WorkbookJoiner, packed_rows
 
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("store", T.StringType()),
-        T.StructField("sheet", T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("path", T.StringType()),
-    ]
-)
+MANIFEST_SCHEMA = "store string, sheet string, rows bigint, path string"
+PIECE_SCHEMA = "store string, sheet int, day date, part bigint, turn int, rows bigint, size bigint, crc bigint, data binary"
+# Rows of a stretch, and parts that a table without a rank is cut into.
+PIECE_ROWS = 50_000
+UNRANKED_PARTS = 16
 
 
 @dataclass(frozen=True)
 class Sheet:
     """A table to split by store: its sheet name, the column holding the
     store, the day and rank columns that order its rows where present, and
-    the columns written (all but the store-split helper by default)."""
+    the columns written (all by default)."""
 
     name: str
     df: DataFrame
@@ -49,6 +48,11 @@ class Sheet:
     def written_columns(self) -> list[str]:
         return list(self.columns) if self.columns is not None else list(self.df.columns)
 
+    def readers(self) -> list[Callable | None]:
+        """For each written column, what turns its JSON form into a cell value."""
+        kinds = {T.DateType: dt.date.fromisoformat, T.TimestampNTZType: dt.datetime.fromisoformat}
+        return [kinds.get(type(self.df.schema[name].dataType)) for name in self.written_columns()]
+
 
 def workbook_name(store: str | None) -> str:
     """File name of a store's workbook; a missing store gets its own name."""
@@ -66,18 +70,14 @@ def continued_name(name: str, part: int) -> str:
 def _stacked(sheets: Sequence[Sheet]) -> DataFrame:
     parts = []
     for index, sheet in enumerate(sheets):
+        cells = F.to_json(F.struct(*[F.col(c) for c in sheet.written_columns()]), {"ignoreNullFields": "false"})
         day = F.col(sheet.day_col).cast("date") if sheet.day_col else F.lit(None).cast("date")
         rank = F.col(sheet.rank_col).cast("bigint") if sheet.rank_col else F.lit(None).cast("bigint")
-        row = F.to_json(
-            F.struct(*[F.col(c) for c in sheet.written_columns()]), {"ignoreNullFields": "false"}
-        )
+        part = F.floor(rank / PIECE_ROWS) if sheet.rank_col else F.pmod(F.xxhash64(cells), F.lit(UNRANKED_PARTS))
         parts.append(
             sheet.df.select(
-                F.col(sheet.store_col).cast("string").alias("_store"),
-                F.lit(index).alias("_sheet"),
-                day.alias("_day"),
-                rank.alias("_rank"),
-                row.alias("_row"),
+                F.col(sheet.store_col).cast("string").alias("_store"), F.lit(index).alias("_sheet"), day.alias("_day"),
+                part.cast("bigint").alias("_part"), rank.alias("_rank"), cells.alias("_cells"),
             )
         )
     out = parts[0]
@@ -86,70 +86,90 @@ def _stacked(sheets: Sequence[Sheet]) -> DataFrame:
     return out
 
 
+def _rendered(stacked: DataFrame, sheets: Sequence[Sheet], piece_rows: int) -> DataFrame:
+    """Stretches of rows of one store, sheet, day and part, each compressed by itself."""
+    names, readers = [s.written_columns() for s in sheets], [s.readers() for s in sheets]
+
+    def cells_of(sheet: int, cells: str) -> list:
+        values = json.loads(cells)
+        found = [values.get(name) for name in names[sheet]]
+        return [read(v) if read and v is not None else v for v, read in zip(found, readers[sheet])]
+
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, turn, rows = None, 0, []
+
+        def piece() -> pa.RecordBatch:
+            done = packed_rows(rows)
+            store, sheet, day, part = place
+            columns = [[store], [sheet], [day], [part], [turn], [len(rows)], [done.size], [done.crc], [done.data]]
+            types = [pa.string(), pa.int32(), pa.date32(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(columns, types)], ["store", "sheet", "day", "part", "turn", "rows", "size", "crc", "data"])
+
+        for batch in batches:
+            for *here, cells in zip(*(batch.column(i).to_pylist() for i in range(5))):
+                if rows and (here != place or len(rows) >= piece_rows):
+                    yield piece()
+                    turn, rows = turn + 1 if here == place else 0, []
+                place = here
+                rows.append(cells_of(here[1], cells))
+        if rows:
+            yield piece()
+
+    keys = ["_store", "_sheet", "_day", "_part"]
+    ordered = stacked.repartition(*keys).sortWithinPartitions(*keys, "_rank", "_cells")
+    return ordered.select(*keys, "_cells").mapInArrow(render, PIECE_SCHEMA)
+
+
 def write_store_workbooks(
-    sheets: Sequence[Sheet],
-    root: str,
-    partitions: int | None = None,
-    max_sheet_rows: int = MAX_SHEET_ROWS,
+    sheets: Sequence[Sheet], root: str, max_sheet_rows: int = MAX_SHEET_ROWS, piece_rows: int = PIECE_ROWS
 ) -> DataFrame:
     """Write one workbook per store under ``root`` and return the manifest.
 
-    A sheet holds at most ``max_sheet_rows`` rows, its header included (the
-    format's own limit by default); a table with more rows for one store
-    continues on sheets named ``<name> (2)``, ``<name> (3)`` and so on, and
-    the manifest still counts it under its own name."""
+    Dates and times are date cells, numbers are number cells. A sheet holds at
+    most ``max_sheet_rows`` rows, its header included (the format's own limit by
+    default); a table with more rows for one store continues on sheets named
+    ``<name> (2)``, ``<name> (3)`` and so on, and the manifest still counts it
+    under its own name."""
     stacked = _stacked(sheets)
-    spark = stacked.sparkSession
-    ship_package(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    names = [s.name for s in sheets]
-    headers = [s.written_columns() for s in sheets]
+    ship_package(stacked.sparkSession)
+    names, headers = [s.name for s in sheets], [s.written_columns() for s in sheets]
     root = root.rstrip("/")
+    piece_rows = min(piece_rows, max_sheet_rows - 1)
 
-    ordered = stacked.repartition(n, "_store").sortWithinPartitions(
-        F.col("_store").asc_nulls_last(), "_sheet", F.col("_day").asc_nulls_last(),
-        F.col("_rank").asc_nulls_last(), "_row",
-    )
-
-    def write(batches):
-        fs, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root.removeprefix("file:"))
         fs.create_dir(base, recursive=True)
-        state = {
-            "store": None, "open": False, "writer": None, "stream": None, "sheet": None, "counts": {},
-            "in_sheet": 0, "part": 1,
-        }
-        manifest = []
-
-        def close_store():
-            if state["open"]:
-                state["writer"].close()
-                state["stream"].close()
-                path = f"{root}/{workbook_name(state['store'])}"
-                for sheet_index, count in state["counts"].items():
-                    manifest.append((state["store"], names[sheet_index], count, path))
-            state.update(open=False, writer=None, stream=None, sheet=None, counts={})
+        book = stream = store = sheet = None
+        counts: dict[int, int] = {}
+
+        def finished() -> pa.RecordBatch:
+            book.close()
+            stream.close()
+            path = f"{root}/{workbook_name(store)}"
+            columns = [[store] * len(counts), [names[i] for i in counts], list(counts.values()), [path] * len(counts)]
+            return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.string()))], ["store", "sheet", "rows", "path"])
 
         for batch in batches:
-            for store, sheet_index, row in zip(batch["_store"], batch["_sheet"], batch["_row"]):
-                store = None if store is None or store != store else store
-                if not state["open"] or store != state["store"]:
-                    close_store()
+            for row in batch.to_pylist():
+                if book is None or row["store"] != store:
+                    if book:
+                        yield finished()
+                    store, sheet, counts = row["store"], None, {}
                     stream = fs.open_output_stream(f"{base}/{workbook_name(store)}")
-                    state.update(store=store, open=True, stream=stream, writer=WorkbookWriter(stream))
-                sheet_index = int(sheet_index)
-                if state["sheet"] != sheet_index:
-                    state["writer"].start_sheet(names[sheet_index], headers[sheet_index])
-                    state.update(sheet=sheet_index, in_sheet=1, part=1)
-                    state["counts"][sheet_index] = 0
-                elif state["in_sheet"] >= max_sheet_rows:
-                    state["part"] += 1
-                    state["writer"].start_sheet(continued_name(names[sheet_index], state["part"]), headers[sheet_index])
-                    state["in_sheet"] = 1
-                state["in_sheet"] += 1
-                values = json.loads(row)
-                state["writer"].write_row([values.get(col) for col in headers[sheet_index]])
-                state["counts"][sheet_index] += 1
-        close_store()
-        yield pd.DataFrame(manifest, columns=["store", "sheet", "rows", "path"])
-
-    return ordered.select("_store", "_sheet", "_row").mapInPandas(write, MANIFEST_SCHEMA)
+                    book = WorkbookJoiner(stream)
+                if row["sheet"] != sheet:
+                    sheet, continued, held = row["sheet"], 1, 1
+                    counts[sheet] = 0
+                    book.start_sheet(names[sheet], headers[sheet])
+                elif held + row["rows"] > max_sheet_rows:
+                    continued, held = continued + 1, 1
+                    book.start_sheet(continued_name(names[sheet], continued), headers[sheet])
+                book.add(Piece(row["data"], row["size"], row["crc"]))
+                held += row["rows"]
+                counts[sheet] += row["rows"]
+        if book:
+            yield finished()
+
+    last = lambda name: F.col(name).asc_nulls_last()
+    pieces = _rendered(stacked, sheets, piece_rows).repartition("store")
+    return pieces.sortWithinPartitions(last("store"), "sheet", last("day"), last("part"), "turn").mapInArrow(join, MANIFEST_SCHEMA)
