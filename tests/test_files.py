@@ -20,8 +20,8 @@ from tillmatch.plans.inputs import InputError, input_report, require_inputs
 from tillmatch.sinks.csv_files import read_csv, write_csv
 from tillmatch.sinks.workbooks import Sheet, write_store_workbooks
 from tillmatch.sinks.xlsx import WorkbookWriter
-from tillmatch.sources.csv_files import scan_csv_by_name
-from tillmatch.sources.workbooks import iter_sheet_rows, scan_workbooks
+from tillmatch.sources.csv_files import scan_csv_by_name, scan_csv_files
+from tillmatch.sources.workbooks import iter_sheet_rows, scan_sheets, scan_workbooks
 
 LINES = T.StructType(
     [
@@ -184,3 +184,24 @@ def test_a_flow_stops_when_an_input_lacks_a_column(spark, data_root, tmp_path):
         spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").drop("order_total").write.parquet(str(tmp_path / f"{name}.parquet"))
     with pytest.raises(InputError, match="delivery_export_es lacks columns: order_total"):
         jobs.tender_detail(spark, str(tmp_path))
+
+
+def test_workbooks_keep_types_and_read_back_whole(spark, tmp_path):
+    schema = T.StructType.fromDDL("store string, day date, at timestamp_ntz, amount decimal(18,2), note string, n bigint")
+    rows = [(f"0{i % 2}", dt.date(2025, 1, 1 + i % 5), dt.datetime(2025, 1, 2, 3, 4, i % 60), Decimal(i) / 100, " é\r\n<&> " if i % 3 else "", i) for i in range(40)]
+    rows += [(None, None, None, None, None, None)] * 2
+    df = spark.createDataFrame(rows, schema).repartition(4)
+    # Small pieces and sheets, so that tables are cut and go on.
+    manifest = write_store_workbooks([Sheet("A", df, "store", "day"), Sheet("B", df, "store", "day", "n")], str(tmp_path / "books"), max_sheet_rows=8, piece_rows=3).collect()
+    assert sorted((m.store or "", m.sheet, m.rows) for m in manifest) == [("", "A", 2), ("", "B", 2), ("00", "A", 20), ("00", "B", 20), ("01", "A", 20), ("01", "B", 20)]
+    for sheet in ("A", "B"):
+        assert sorted(map(tuple, scan_sheets(spark, str(tmp_path / "books"), sheet, schema).collect()), key=str) == sorted(rows, key=str)
+    assert scan_sheets(spark, str(tmp_path / "books"), "C", schema).isEmpty()
+
+
+def test_files_with_different_columns_stack(spark, tmp_path):
+    root = str(tmp_path / "mixed")
+    write_text(f"{root}/é + 1.csv", '﻿row_no,a\n1,\n2,""\n')
+    write_text(f"{root}/b/{{2}}.csv", 'a,row_no,"b, c"\n"x\ny",1, z \n')
+    got = scan_csv_files(spark, root, ["row_no"]).select("source_file", "row_no", "a", "`b, c`").collect()
+    assert sorted(map(tuple, got)) == [("b/{2}.csv", "1", "x\ny", " z "), ("é + 1.csv", "1", None, None), ("é + 1.csv", "2", "", None)]

@@ -16,11 +16,12 @@ from tillmatch.plans import order_match as OM
 from tillmatch.plans import quality as Q
 from tillmatch.plans import tender as TD
 from tillmatch.plans.inputs import input_report
+from tillmatch.plans.nightly import write_ledger_sheets, write_tender_sheets
 from tillmatch.operators.layouts import CANONICAL_POS_COLUMNS
 from tillmatch.operators.layouts import canonical_pos_orders as canonical_pos_layout
 from tillmatch.session import fresh_dir
 from tillmatch.sinks.csv_files import read_csv, write_csv
-from tillmatch.sinks.datasets import dataset_path, read_dataset, write_dataset, write_report
+from tillmatch.sinks.datasets import dataset_path, read_dataset, write_dataset
 from tillmatch.sinks.workbooks import Sheet, write_store_workbooks as write_workbooks
 from tillmatch.sources.tables import LEDGER_INPUTS, SCHEMAS, TENDER_INPUTS, read_table, read_tables, table_path
 from tillmatch.streaming.file_loads import load_new_files, loaded_rows, run_file_stream
@@ -120,7 +121,7 @@ def daily_pair_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.compare_pairings(L.read_ledger_inputs(spark, data_dir, check=False))
+    return L.compare_pairings(L.read_ledger_inputs(spark, data_dir))
 
 
 def rank_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,12 +217,12 @@ def tender_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tender_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TD.tender_detail(TD.read_tender_inputs(spark, data_dir, check=False))
+    return TD.tender_detail(TD.read_tender_inputs(spark, data_dir))
 
 
 def tender_detail_by_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tender audit paired by time, with the minutes between payment and order."""
-    return TD.tender_detail_by_sequence(TD.read_tender_inputs(spark, data_dir, check=False))
+    return TD.tender_detail_by_sequence(TD.read_tender_inputs(spark, data_dir))
 
 
 def tender_daily_pair_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +232,7 @@ def tender_daily_pair_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tender_store_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store-facing view of the tender pairs (sheet ANALISIS TIENDA)."""
-    view = TD.tender_store_view(TD.tender_detail(TD.read_tender_inputs(spark, data_dir, check=False)))
+    view = TD.tender_store_view(TD.tender_detail(TD.read_tender_inputs(spark, data_dir)))
     path = write_dataset(view, dataset_path(fresh_dir(spark, "tender-store-view"), "ANALISIS TIENDA"))
     return read_dataset(spark, path, TD.STORE_VIEW_COLUMNS)
 
@@ -318,36 +319,13 @@ def write_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_ledger_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the four tables of a ledger run as datasets; returns sheet and rows.
-    The pairs are computed once: the store view is read from the written detail."""
-    inputs = L.read_ledger_inputs(spark, data_dir)
-    run = fresh_dir(spark, "ledger-report")
-    detail_path = write_dataset(L.ledger_detail(inputs, "amount"), dataset_path(run, "ANALISIS_PWR_PEDYA"))
-    detail = read_dataset(spark, detail_path, L.DETAIL_COLUMNS)
-    manifest = write_report(
-        {
-            "CUADRE": L.ledger_summary(inputs),
-            "ANALISIS_TIENDA": L.ledger_store_view(detail),
-            "CANCELADAS": L.cancelled_orders(inputs),
-        },
-        run,
-    )
-    detail_rows = spark.createDataFrame([("ANALISIS_PWR_PEDYA", spark.read.parquet(detail_path).count())], "sheet string, rows bigint")
-    return manifest.unionByName(detail_rows)
+    """Write the four tables of a ledger run as datasets; returns sheet and rows."""
+    return write_ledger_sheets(L.read_ledger_inputs(spark, data_dir), fresh_dir(spark, "ledger-report"))
 
 
 def write_tender_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write CUADRE, ANALISIS TIENDA and ORDENES CANCELADAS of a tender run."""
-    inputs = TD.read_tender_inputs(spark, data_dir)
-    run = fresh_dir(spark, "tender-report")
-    return write_report(
-        {
-            "CUADRE": TD.tender_summary(inputs),
-            "ANALISIS TIENDA": TD.tender_store_view(TD.tender_detail(inputs)),
-            "ORDENES CANCELADAS": TD.tender_cancelled_orders(inputs),
-        },
-        run,
-    )
+    return write_tender_sheets(TD.read_tender_inputs(spark, data_dir), fresh_dir(spark, "tender-report"))
 
 
 def _written_manifest(spark: SparkSession, manifest: DataFrame, run: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmatch.sources.tables import REQUIRED_COLUMNS, InputError, read_table, table_path
+from tillmatch.sources.tables import REQUIRED_COLUMNS, SCHEMAS, InputError, table_path
+
 
 def _as_found(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """The table with the columns its files actually carry; None when absent."""
@@ -56,7 +57,7 @@ def require_inputs(spark: SparkSession, data_dir: str, names) -> dict[str, DataF
         lacking = [col for col in REQUIRED_COLUMNS[name] if col not in found.columns]
         if lacking:
             raise InputError(f"input {name} lacks columns: {', '.join(lacking)}")
-        tables[name] = read_table(spark, data_dir, name)
+        tables[name] = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
         probes.append(found.select(F.lit(name).alias("table_name")).limit(1))
     present = probes[0]
     for probe in probes[1:]:
