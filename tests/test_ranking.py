@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillmatch.operators.pairing import amount_order, pair_ranked, rank_side, sequence_order
+from tillmatch.operators.pairing import Side, amount_order, pair_ranked, pair_sides, rank_side, sequence_order
 from tillmatch.operators.ranking import rank_within
 
 
@@ -84,3 +84,21 @@ def test_sequence_order_compares_numbers_not_text(spark):
     )
     got = rank_within(df, ["store", "day"], sequence_order(), "rank").orderBy("rank").select("order_id").collect()
     assert [r.order_id for r in got] == ["9", "10", None]
+
+
+@pytest.mark.parametrize("store_day_rows", [100, 10**6])
+def test_pairs_are_the_same_however_large_a_store_day_is(spark, store_day_rows):
+    names = lambda side: {column: f"{side}_{column}" for column in ("store", "day", "amount", "source_file", "row_no")}
+    df = orders(spark)
+    other = orders(spark, 450, seed=8).withColumn("day", F.when(F.col("row_no") % 9 > 0, F.col("day")))
+    pairs = pair_sides(Side(df, names("a"), "a_rank"), Side(other, names("b"), "b_rank"), amount_order(), 0, 10**7, store_day_rows)
+    dated = other.where("day is not null")
+    left, right = row_numbers(df, amount_order()), row_numbers(dated, amount_order())
+    paired = lambda column: Counter(tuple(r) for r in column.collect())
+    rank = F.coalesce("a_rank", "b_rank")
+    want = left.withColumnsRenamed({c: f"a_{c}" for c in left.columns}).join(
+        right.withColumnsRenamed({c: f"b_{c}" for c in right.columns}),
+        (F.col("a_store") == F.col("b_store")) & (F.col("a_day") == F.col("b_day")) & (F.col("a_rank") == F.col("b_rank")), "full")
+    columns = ["a_store", "a_amount", "a_source_file", "a_row_no", "b_store", "b_amount", "b_source_file", "b_row_no", rank]
+    assert paired(pairs.where(rank > 0).select(*columns)) == paired(want.select(*columns))
+    assert pairs.where(rank == 0).count() == other.where("day is null").count()

@@ -30,6 +30,10 @@ from tillmatch.streaming.incremental import ledger_summary_incremental as ledger
 from tillmatch.streaming.incremental import tender_summary_incremental as tender_incremental
 from tillmatch.streaming.platform_totals import current_totals, run_platform_totals
 
+def _write_once(spark: SparkSession, df: DataFrame, run: str, name: str) -> DataFrame:
+    return read_dataset(spark, write_dataset(df, dataset_path(run, name)), df.columns)
+
+
 # ------------------------------------------------------------------ ledger flow
 
 
@@ -69,9 +73,9 @@ def ledger_store_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_sequence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary lines beside the order-number pairs of their store-day (sheet ANALISIS_TIENDA_MONTOS)."""
     inputs = L.read_ledger_inputs(spark, data_dir)
-    report = L.ledger_sequence_report(inputs)
-    path = write_dataset(report, dataset_path(fresh_dir(spark, "ledger-sequence"), "ANALISIS_TIENDA_MONTOS"))
-    return read_dataset(spark, path, report.columns)
+    run = fresh_dir(spark, "ledger-sequence")
+    summary = _write_once(spark, L.ledger_summary(inputs, has_orders=True), run, "CUADRE")
+    return _write_once(spark, L.ledger_sequence_report(inputs, summary), run, "ANALISIS_TIENDA_MONTOS")
 
 
 def ledger_cancelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,10 +337,6 @@ def _written_manifest(spark: SparkSession, manifest: DataFrame, run: str) -> Dat
     return read_dataset(spark, path, ["store", "sheet", "rows", "path"])
 
 
-def _write_once(spark: SparkSession, df: DataFrame, run: str, name: str) -> DataFrame:
-    return read_dataset(spark, write_dataset(df, dataset_path(run, name)), df.columns)
-
-
 def write_store_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One workbook per store with the four sheets of a ledger run; returns
     the manifest. The pairs are computed once and serve both pair sheets."""

@@ -9,7 +9,7 @@ shuffle, so only one number per block meets in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,12 +18,18 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class RowOrder:
-    """``columns`` sort the rows of a group; ``block`` is a value, never null,
-    that rises along that order and is shared by rows next to each other."""
+    """``values`` sort the rows of a group, each in the way ``sorts`` says. ``block``
+    is a value, never null, that rises along that order and is shared by rows next
+    to each other."""
 
-    columns: Sequence[Column]
+    values: Sequence[Column]
+    sorts: Sequence[Callable[[Column], Column]]
     block: Column
 
+    @property
+    def columns(self) -> list[Column]:
+        return [sort(value) for value, sort in zip(self.values, self.sorts)]
+
 
 def rank_within(df: DataFrame, keys: Sequence[str], order: RowOrder, rank_col: str = "rank") -> DataFrame:
     """``df`` with ``rank_col`` = 1..n within each group of ``keys`` in ``order``.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,8 +50,13 @@ def require_inputs(spark: SparkSession, data_dir: str, names) -> dict[str, DataF
     """The inputs read with their fixed schemas, after checking that each
     exists, holds at least one row and carries the columns the flow reads.
     Raises :class:`InputError` naming the first unusable input."""
+    return counted_inputs(spark, data_dir, names)[0]
+
+
+def counted_inputs(spark: SparkSession, data_dir: str, names) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """As :func:`require_inputs`, with the number of rows of each input, taken from
+    the files' own counts in one job."""
     tables = {}
-    probes = []
     for name in names:
         found = _as_found(spark, data_dir, name)
         if found is None:
@@ -58,12 +65,9 @@ def require_inputs(spark: SparkSession, data_dir: str, names) -> dict[str, DataF
         if lacking:
             raise InputError(f"input {name} lacks columns: {', '.join(lacking)}")
         tables[name] = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-        probes.append(found.select(F.lit(name).alias("table_name")).limit(1))
-    present = probes[0]
-    for probe in probes[1:]:
-        present = present.unionByName(probe)
-    nonempty = {row.table_name for row in present.collect()}
+    counts = [table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), "rows") for name, table in tables.items()]
+    rows = {row["name"]: row["rows"] for row in reduce(DataFrame.union, counts).collect()}
     for name in names:
-        if name not in nonempty:
+        if not rows[name]:
             raise InputError(f"input {name} is empty")
-    return tables
+    return tables, rows

@@ -9,7 +9,9 @@ flags pairs whose POS comment names another order or a cancelled one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +22,10 @@ from tillmatch.functions.text import equal_or_false, match_key, reference_pieces
 from tillmatch.functions.timefmt import minutes_between
 from tillmatch.operators import layouts
 from tillmatch.operators.joins import broadcast_if_small
-from tillmatch.operators.pairing import RankedSide, amount_order, pair_ranked, rank_side, sequence_order
+from tillmatch.operators.pairing import RankedSide, Side, amount_order, pair_sides, rank_side, sequence_order
+from tillmatch.operators.ranking import RowOrder
 from tillmatch.operators.totals import daily_totals
-from tillmatch.plans.inputs import require_inputs
+from tillmatch.plans.inputs import counted_inputs
 from tillmatch.sources.tables import LEDGER_INPUTS, read_table
 from tillmatch.sources.workbooks import scan_sheets
 
@@ -61,24 +64,37 @@ class LedgerInputs:
     directory: DataFrame
     orders: DataFrame
     tickets: DataFrame
+    # Rows of orders and tickets together, where they are known already.
+    counted: int | None = None
+
+    @cached_property
+    def mapped_orders(self) -> DataFrame:
+        """Platform orders with their store codes; the directory's size is checked once."""
+        return layouts.canonical_delivery_orders(self.orders, self.directory)
+
+    def most_rows(self) -> int:
+        """Rows that the sides of a pairing can have at most, names listed twice aside."""
+        return self.orders.count() + self.tickets.count() if self.counted is None else self.counted
 
 
 def read_ledger_inputs(spark: SparkSession, data_dir: str, check: bool = True) -> LedgerInputs:
     """The four ledger-flow inputs with fixed schemas; with ``check`` the run
     stops with an error naming any input that is missing, empty or short of a
     column."""
+    counted = None
     if check:
-        t = require_inputs(spark, data_dir, LEDGER_INPUTS)
+        t, rows = counted_inputs(spark, data_dir, LEDGER_INPUTS)
+        counted = rows["delivery_orders"] + rows["pos_tickets"]
     else:
         t = {n: read_table(spark, data_dir, n) for n in LEDGER_INPUTS}
-    return LedgerInputs(t["ledger_entries"], t["store_directory"], t["delivery_orders"], t["pos_tickets"])
+    return LedgerInputs(t["ledger_entries"], t["store_directory"], t["delivery_orders"], t["pos_tickets"], counted)
 
 
 # ------------------------------------------------------------------ sides
 
 
 def canonical_orders(inputs: LedgerInputs) -> DataFrame:
-    return layouts.canonical_delivery_orders(inputs.orders, inputs.directory)
+    return inputs.mapped_orders
 
 
 def active_orders(inputs: LedgerInputs) -> DataFrame:
@@ -117,8 +133,9 @@ def daily_platform_totals(inputs: LedgerInputs) -> DataFrame:
     return daily_totals(active_orders(inputs), "platform_total", "orders")
 
 
-def ledger_summary(inputs: LedgerInputs) -> DataFrame:
-    """One row per settlement line (sheet CUADRE).
+def ledger_summary(inputs: LedgerInputs, has_orders: bool = False) -> DataFrame:
+    """One row per settlement line (sheet CUADRE); with ``has_orders`` a column of
+    that name says whether its store-day has any order.
 
     The summed pair differences of a store-day equal its POS total minus its
     platform total, so the summary needs only one aggregation of both sides,
@@ -131,10 +148,10 @@ def ledger_summary(inputs: LedgerInputs) -> DataFrame:
         F.when(c("pos_rows") > 0, c("pos_total")).alias("pos_total"),
         F.when(c("platform_rows") > 0, c("platform_total")).alias("platform_total"),
     )
-    return summarize_lines(settlement_lines(inputs), totals)
+    return summarize_lines(settlement_lines(inputs), totals, ["has_orders"] if has_orders else [])
 
 
-def summarize_lines(lines: DataFrame, totals: DataFrame) -> DataFrame:
+def summarize_lines(lines: DataFrame, totals: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """Settlement lines beside the POS and platform totals of their store-day."""
     t = totals.select(
         c("store").alias("t_store"), c("day").alias("t_day"), "pos_total", "platform_total"
@@ -153,7 +170,8 @@ def summarize_lines(lines: DataFrame, totals: DataFrame) -> DataFrame:
         c("platform_total").cast(MONEY).alias("platform_total"),
         variance.alias("variance"),
         (c("ledger_amount") - c("platform_total") - variance).cast(MONEY).alias("residual"),
-    )
+        c("t_store").isNotNull().alias("has_orders"),
+    ).select(*SUMMARY_COLUMNS, *more)
 
 
 def collect_summaries(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,11 +204,15 @@ def ledger_summary_from_pairs(inputs: LedgerInputs, strategy: str = "amount") ->
 # ------------------------------------------------------------------ pairing
 
 
-def ranked_sides(inputs: LedgerInputs, strategy: str) -> tuple[RankedSide, RankedSide]:
-    """Both sides numbered within (store, day); undated rows get rank 0."""
+def pairing_order(strategy: str) -> RowOrder:
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown pairing strategy {strategy!r}; use one of {STRATEGIES}")
-    order = amount_order() if strategy == "amount" else sequence_order()
+    return amount_order() if strategy == "amount" else sequence_order()
+
+
+def ranked_sides(inputs: LedgerInputs, strategy: str) -> tuple[RankedSide, RankedSide]:
+    """Both sides numbered within (store, day); undated rows get rank 0."""
+    order = pairing_order(strategy)
     return (
         rank_side(completed_tickets(inputs), order, "rank", 0),
         rank_side(active_orders(inputs), order, "rank", 0),
@@ -199,33 +221,24 @@ def ranked_sides(inputs: LedgerInputs, strategy: str) -> tuple[RankedSide, Ranke
 
 def ledger_pairs(inputs: LedgerInputs, strategy: str = "amount") -> DataFrame:
     """Order pairs with every audit column, plus each side's file position."""
-    pos, platform = ranked_sides(inputs, strategy)
     # Ids of mapped orders with a cancellation reason. Their number grows with
     # the data, so no broadcast is forced: adaptive execution measures the
     # distinct ids once they are aggregated and turns the join into a
     # broadcast join only when they fit under its threshold.
     cancelled_ids = cancelled_orders(inputs).select(c("order_id").alias("_cancelled_id")).distinct()
-    platform = platform.transform(
-        lambda df: df.join(cancelled_ids, df["order_id"] == cancelled_ids["_cancelled_id"], "left").withColumn(
-            "_cancelled", c("_cancelled_id").isNotNull()
-        )
-    )
-
-    pos = pos.renamed({
+    orders = active_orders(inputs).join(cancelled_ids, c("order_id") == c("_cancelled_id"), "left").withColumn("_cancelled", c("_cancelled_id").isNotNull())
+    pos = Side(completed_tickets(inputs), {
         "store": "pos_store", "ts": "pos_ts", "day": "pos_day", "time": "pos_time",
         "order_type": "order_type", "status": "pos_status", "order_id": "pos_order_id",
         "customer": "customer", "phone": "phone", "amount": "pos_amount", "comments": "comments",
-        "order_ref": "order_ref", "rank": "pos_rank", "source_file": "pos_source_file", "row_no": "pos_row_no",
-    })
-    platform = platform.renamed({
+        "order_ref": "order_ref", "source_file": "pos_source_file", "row_no": "pos_row_no",
+    }, "pos_rank")
+    platform = Side(orders, {
         "store": "platform_store", "store_name": "store_name", "ts": "platform_ts", "day": "platform_day",
         "time": "platform_time", "order_id": "platform_order_id", "amount": "platform_amount",
-        "rank": "platform_rank", "_cancelled": "is_cancelled", "source_file": "platform_source_file",
-        "row_no": "platform_row_no",
-    })
-    pairs = pair_ranked(
-        pos, platform, ["pos_store", "pos_day", "pos_rank"], ["platform_store", "platform_day", "platform_rank"]
-    )
+        "_cancelled": "is_cancelled", "source_file": "platform_source_file", "row_no": "platform_row_no",
+    }, "platform_rank")
+    pairs = pair_sides(pos, platform, pairing_order(strategy), 0, inputs.most_rows())
     variance = pair_variance(c("pos_amount"), c("platform_amount"))
     both_times = c("pos_ts").isNotNull() & c("platform_ts").isNotNull()
     return pairs.select(
@@ -294,24 +307,21 @@ def compare_pairings(inputs: LedgerInputs) -> DataFrame:
     return by_amount.unionByName(by_sequence)
 
 
-def ledger_sequence_report(inputs: LedgerInputs) -> DataFrame:
+def ledger_sequence_report(inputs: LedgerInputs, summary: DataFrame | None = None) -> DataFrame:
     """Each summary line beside every order-number pair of its store-day,
     orphans of both sides kept (sheet ANALISIS_TIENDA_MONTOS).
 
     Written as detail LEFT JOIN summary plus the summary lines no pair
     reaches, instead of a full outer join: a busy store-day then sits on the
-    streamed side, where adaptive execution can split it.
+    streamed side, where adaptive execution can split it. ``summary`` may be a
+    written :func:`ledger_summary` with its ``has_orders``, so that it is worked
+    out once.
     """
-    summary = ledger_summary(inputs)
-    summary = summary.select(*[c(col).alias(f"summary_{col}") for col in SUMMARY_COLUMNS])
+    summary = ledger_summary(inputs, has_orders=True) if summary is None else summary
+    summary = summary.select(*[c(col).alias(f"summary_{col}") for col in SUMMARY_COLUMNS], "has_orders")
     detail = ledger_detail(inputs, "sequence")
-    on = (c("store") == c("summary_store")) & (c("day") == c("summary_day"))
-    with_summary = detail.join(summary, on, "left")
-    # The dated store-days of the detail are those with a dated order on
-    # either side: taken from one aggregation, not from the pairs again.
-    detail_days = side_counts(inputs).select("store", "day")
-    orphans = summary.join(detail_days, on, "left_anti")
-    out = with_summary.unionByName(orphans, allowMissingColumns=True)
+    with_summary = detail.join(summary, (c("store") == c("summary_store")) & (c("day") == c("summary_day")), "left")
+    out = with_summary.unionByName(summary.where(~c("has_orders")), allowMissingColumns=True)
     return out.select(*[f"summary_{col}" for col in SUMMARY_COLUMNS], *detail_columns("sequence"))
 
 

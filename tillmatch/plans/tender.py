@@ -27,9 +27,9 @@ from tillmatch.functions.text import STORE_SUFFIX, file_stem, match_key
 from tillmatch.functions.timefmt import minutes_between
 from tillmatch.operators import layouts
 from tillmatch.operators.footers import drop_file_footers
-from tillmatch.operators.pairing import amount_order, pair_ranked, rank_side, time_order
+from tillmatch.operators.pairing import Side, amount_order, pair_sides, time_order
 from tillmatch.operators.totals import daily_totals
-from tillmatch.plans.inputs import require_inputs
+from tillmatch.plans.inputs import counted_inputs
 from tillmatch.sources.tables import TENDER_INPUTS, read_table
 
 c = F.col
@@ -58,14 +58,22 @@ class TenderInputs:
     export: DataFrame
     # True when ``payments`` already lacks each file's footer line.
     footers_dropped: bool = False
+    # Rows of both together, where they are known already.
+    counted: int | None = None
+
+    def most_rows(self) -> int:
+        """Rows that the sides of a pairing can have at most."""
+        return self.payments.count() + self.export.count() if self.counted is None else self.counted
 
 
 def read_tender_inputs(spark: SparkSession, data_dir: str, check: bool = True) -> TenderInputs:
+    counted = None
     if check:
-        t = require_inputs(spark, data_dir, TENDER_INPUTS)
+        t, rows = counted_inputs(spark, data_dir, TENDER_INPUTS)
+        counted = sum(rows.values())
     else:
         t = {n: read_table(spark, data_dir, n) for n in TENDER_INPUTS}
-    return TenderInputs(t["pos_payments"], t["delivery_export_es"])
+    return TenderInputs(t["pos_payments"], t["delivery_export_es"], counted=counted)
 
 
 def canonical_tenders(inputs: TenderInputs) -> DataFrame:
@@ -127,21 +135,16 @@ def tender_pairs(inputs: TenderInputs, strategy: str = "amount") -> DataFrame:
     platform order of each store-day, or the n-th by time with the strategy
     ``sequence``; undated rows stay unpaired with no rank."""
     order = {"amount": amount_order, "sequence": time_order}[strategy]()
-    pos = rank_side(platform_tenders(inputs), order, "rank", None)
-    platform = rank_side(active_export_orders(inputs), order, "rank", None)
-    pos = pos.renamed({
+    pos = Side(platform_tenders(inputs), {
         "store": "pos_store", "employee": "employee", "ts": "pos_ts", "day": "pos_day", "time": "pos_time",
-        "order_id": "pos_order_id", "amount": "pos_amount", "rank": "pos_rank",
-        "source_file": "pos_source_file", "row_no": "pos_row_no",
-    })
-    platform = platform.renamed({
+        "order_id": "pos_order_id", "amount": "pos_amount", "source_file": "pos_source_file", "row_no": "pos_row_no",
+    }, "pos_rank")
+    platform = Side(active_export_orders(inputs), {
         "store": "platform_store", "status": "platform_status", "ts": "platform_ts", "day": "platform_day",
         "time": "platform_time", "order_id": "platform_order_id", "amount": "platform_amount",
-        "rank": "platform_rank", "source_file": "platform_source_file", "row_no": "platform_row_no",
-    })
-    pairs = pair_ranked(
-        pos, platform, ["pos_store", "pos_day", "pos_rank"], ["platform_store", "platform_day", "platform_rank"]
-    )
+        "source_file": "platform_source_file", "row_no": "platform_row_no",
+    }, "platform_rank")
+    pairs = pair_sides(pos, platform, order, None, inputs.most_rows())
     pos_present = c("pos_source_file").isNotNull()
     platform_present = c("platform_source_file").isNotNull()
     # The report shows an absent side's amount as 0, and so does a missing amount.
