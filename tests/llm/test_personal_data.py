@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
-from tillmatch.llm import personal
+from tillmatch.llm import personal, secrets
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"
@@ -39,3 +40,15 @@ def test_base_spans_equal_plain_ones(spark):
     got = personal.find_personal_data(docs).orderBy("doc_id").select("base").collect()
     wrong = [(t, [(s["kind"], s["start"], s["end"]) for s in r["base"]], plain(t)) for t, r in zip(texts, got)]
     assert [w for w in wrong if w[1] != w[2]] == []
+
+
+def test_texts_with_very_many_matches_take_seconds(spark):
+    # An invented log file with an address and a secret on each of its lines.
+    lines = [f"{i} user{i}@host.example token=abc{i:06}" for i in range(30_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    begun = time.monotonic()
+    found = personal.find_personal_data(docs).first()
+    assert len(found["base"]) == 30_000 and {s["score"] for s in found["spans"]} == {0.9}
+    masked = secrets.mask_secrets(docs).first()["text"]
+    assert masked.split("\n") == [line.split(" token")[0] + " [assign]" for line in lines]
+    assert time.monotonic() - begun < 120

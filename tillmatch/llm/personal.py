@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmatch.llm.spans import find_spans, let, outside
+from tillmatch.llm.spans import find_spans, in_blocks, let, outside
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "national_id", "local_phone")
@@ -39,6 +39,7 @@ CONTEXT_WORDS = {
     "national_id": "ssn|social security|national id|passport|tax id",
     "local_phone": "phone|tel|call|mobile|fax|whatsapp",
 }
+SCORED = "array<struct<kind:string,start:int,end:int,value:string,score:double>>"
 CONTEXT_BONUS = 0.3
 CONTEXT_REACH = 40
 LEAST_SCORE = 0.5
@@ -80,21 +81,36 @@ def _proposed(text: Column) -> Column:
 
 
 def _scored(text: Column, spans: Column) -> Column:
-    """Each span with its score from 0 to 1: the form's, more if a naming word is near."""
-
-    def score(s: Column) -> Column:
-        begin = F.greatest(F.lit(0), s["start"] - CONTEXT_REACH)
-        before, after = F.substring(text, begin + 1, s["start"] - begin), F.substring(text, s["end"] + 1, F.lit(CONTEXT_REACH))
-        near = F.lower(F.concat_ws(" ", before, after))
-        form, named = F.lit(0.0), F.lit(False)
-        for kind in KINDS:
-            form = F.when(s["kind"] == kind, FORM_SCORE[kind]).otherwise(form)
-            named = F.when(s["kind"] == kind, near.rlike(rf"\b(?:{CONTEXT_WORDS[kind]})")).otherwise(named)
-        return F.least(F.lit(1.0), form + F.when(named, CONTEXT_BONUS).otherwise(0.0))
-
-    return F.transform(
-        spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), score(s).alias("score"))
-    )
+    """Each span with its score from 0 to 1: the form's, more if a naming word is near.
+
+    ``spans`` are in order of start within each kind.
+    """
+
+    def of_block(block: Column) -> Column:
+        first = F.greatest(F.lit(0), F.array_min(F.transform(block, lambda s: s["start"])) - CONTEXT_REACH)
+        last = F.array_max(F.transform(block, lambda s: s["end"])) + CONTEXT_REACH
+
+        def scores(around: Column) -> Column:
+            def score(s: Column) -> Column:
+                begin = F.greatest(F.lit(0), s["start"] - CONTEXT_REACH)
+                before = F.substring(around["text"], begin - around["first"] + 1, s["start"] - begin)
+                after = F.substring(around["text"], s["end"] - around["first"] + 1, F.lit(CONTEXT_REACH))
+                near = F.lower(F.concat_ws(" ", before, after))
+                form, named = F.lit(0.0), F.lit(False)
+                for kind in KINDS:
+                    form = F.when(s["kind"] == kind, FORM_SCORE[kind]).otherwise(form)
+                    named = F.when(s["kind"] == kind, near.rlike(rf"\b(?:{CONTEXT_WORDS[kind]})")).otherwise(named)
+                return F.least(F.lit(1.0), form + F.when(named, CONTEXT_BONUS).otherwise(0.0))
+
+            return F.transform(
+                block, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), score(s).alias("score"))
+            )
+
+        return let(F.struct(first.alias("first"), F.substring(text, first + 1, last - first).alias("text")), scores)
+
+    start = F.array().cast(f"array<{SCORED}>")
+    scored = in_blocks(spans, start, lambda acc, block: F.concat(acc, F.array(of_block(block))), F.flatten)
+    return F.coalesce(scored, F.array().cast(SCORED))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

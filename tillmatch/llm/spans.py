@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Matches of a text that are worked on together.
+BLOCK = 256
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
@@ -24,6 +26,16 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def in_blocks(items: Column, start: Column, step: Callable[[Column, Column], Column], finish: Callable[[Column], Column]) -> Column:
+    """``F.aggregate`` over blocks of an array instead of its single items.
+
+    A step copies all that was gathered before, which would take the square of the
+    array's length if every item was a step of its own.
+    """
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int")), lambda i: F.slice(items, i * BLOCK + 1, F.lit(BLOCK)))
+    return F.when(F.size(items) > 0, F.aggregate(blocks, start, step, finish))
+
+
 def find_spans(text: Column, kind: str, pattern: str, probe: str, keep: Callable[[Column], Column] | None = None) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` in ``text`` that pass ``keep``.
 
@@ -44,8 +56,13 @@ def find_spans(text: Column, kind: str, pattern: str, probe: str, keep: Callable
         kept = value.isNotNull() if keep is None else value.isNotNull() & keep(value)
         return F.struct(end.alias("at"), F.when(kept, F.concat(acc["found"], F.array(span).cast(SPANS))).otherwise(acc["found"]).alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), no_spans().alias("found"))
-    return F.when(text.rlike(probe), F.aggregate(pairs, start, step, lambda acc: acc["found"])).otherwise(no_spans())
+    def block_step(acc: Column, block: Column) -> Column:
+        begin = F.struct(acc["at"].alias("at"), no_spans().alias("found"))
+        return let(F.aggregate(block, begin, step), lambda b: F.struct(b["at"].alias("at"), F.concat(acc["found"], F.array(b["found"])).alias("found")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("found"))
+    found = let(pairs, lambda pairs: in_blocks(pairs, start, block_step, lambda acc: F.flatten(acc["found"])))
+    return F.when(text.rlike(probe), found).otherwise(no_spans())
 
 
 def outside(spans: Column, taken: Column) -> Column:
@@ -76,12 +93,22 @@ def masked(text: Column, spans: Column) -> Column:
     one is masked together with it.
     """
 
-    def step(acc: Column, s: Column) -> Column:
-        before = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
-        fresh = s["start"] >= acc["at"]
-        out = F.when(fresh, F.concat(acc["out"], before, F.lit("["), s["kind"], F.lit("]"))).otherwise(acc["out"])
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), out.alias("out"))
+    def block_step(acc: Column, block: Column) -> Column:
+        begin, end = acc["at"], F.greatest(acc["at"], F.array_max(F.transform(block, lambda s: s["end"])))
+
+        def of(part: Column) -> Column:
+            def step(inner: Column, s: Column) -> Column:
+                before = F.substring(part, inner["at"] - begin + 1, s["start"] - inner["at"])
+                fresh = s["start"] >= inner["at"]
+                out = F.when(fresh, F.concat(inner["out"], before, F.lit("["), s["kind"], F.lit("]"))).otherwise(inner["out"])
+                return F.struct(F.greatest(inner["at"], s["end"]).alias("at"), out.alias("out"))
+
+            return F.aggregate(block, F.struct(begin.alias("at"), F.lit("").alias("out")), step, lambda inner: inner["out"])
+
+        # Places are counted from the block's own part of the text, not from its start.
+        out = let(F.substring(text, begin + 1, end - begin), of)
+        return F.struct(end.alias("at"), F.concat(acc["out"], F.array(out)).alias("out"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    whole = F.aggregate(spans, start, step, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    finish = lambda acc: F.concat(F.array_join(acc["out"], ""), F.substring(text, acc["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, in_blocks(spans, start, block_step, finish)).otherwise(text)
