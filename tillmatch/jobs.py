@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmatch.plans import exports as X
 from tillmatch.plans import ledger as L
 from tillmatch.plans import order_match as OM
+from tillmatch.plans import payment_match as PM
 from tillmatch.plans import quality as Q
+from tillmatch.plans import store_codes as SC
+from tillmatch.plans import stray_settlements as SS
 from tillmatch.plans import tender as TD
 from tillmatch.plans.inputs import input_report
 from tillmatch.plans.nightly import write_ledger_sheets, write_tender_sheets
+from tillmatch.plans.order_history import OBSERVATION_KEY, order_versions
 from tillmatch.operators.layouts import CANONICAL_POS_COLUMNS
 from tillmatch.operators.layouts import canonical_pos_orders as canonical_pos_layout
 from tillmatch.session import fresh_dir
@@ -200,6 +204,20 @@ def restated_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return OM.restated_store_days(read_table(spark, data_dir, "delivery_orders"), read_table(spark, data_dir, "store_directory"))
 
 
+def propose_store_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each restaurant's store code by its tickets; new ones are also written as a
+    table that the directory can take in."""
+    run = fresh_dir(spark, "store-codes")
+    proposals = _write_once(spark, SC.propose_store_codes(L.read_ledger_inputs(spark, data_dir, check=False)), run, "PROPOSED_CODES")
+    write_dataset(SC.directory_additions(proposals), dataset_path(run, "STORE_DIRECTORY_ADDITIONS"))
+    return proposals
+
+
+def place_stray_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settlement lines that the summary cannot place, with the store and day they fit."""
+    return SS.place_stray_settlements(L.read_ledger_inputs(spark, data_dir, check=False))
+
+
 # ------------------------------------------------------------------ checks
 
 
@@ -229,6 +247,11 @@ def tender_detail_by_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     return TD.tender_detail_by_sequence(TD.read_tender_inputs(spark, data_dir))
 
 
+def match_payments_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each platform payment beside the order it paid for, by amount and time."""
+    return PM.match_payments_to_orders(TD.read_tender_inputs(spark, data_dir, check=False))
+
+
 def tender_daily_pair_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store-day of the tender pairing: summed difference and pairs by kind."""
     return TD.tender_daily_pair_variance(TD.read_tender_inputs(spark, data_dir, check=False))
@@ -403,6 +426,14 @@ def upsert_delivery_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.current()
 
 
+def delivery_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each platform order with the time it was valid. The exports
+    are merged into a stored table first, so late ones find their place."""
+    table = CurrentOrders(spark, fresh_dir(spark, "order-history"), keys=OBSERVATION_KEY)
+    table.ingest(table_path(data_dir, "delivery_orders"))
+    return order_versions(table.current())
+
+
 def pos_tickets_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load POS ticket files into the canonical POS table (partitioned by
     day), each file once."""

@@ -20,18 +20,19 @@ ORDER_COLUMNS = SCHEMAS["delivery_orders"].fieldNames()
 VERSION_KEY = ["exported_at", "source_file", "row_no"]
 
 
-def latest_versions(orders: DataFrame, key: str = "order_id") -> DataFrame:
-    """One row per ``key``: the row of the latest export, all columns unchanged."""
-    rest = [col for col in ORDER_COLUMNS if col != key and col not in VERSION_KEY]
-    latest = F.max(F.struct(*[F.col(k) for k in VERSION_KEY], *[F.col(k) for k in rest])).alias("_latest")
-    return orders.groupBy(key).agg(latest).select(key, *[F.col(f"_latest.{k}").alias(k) for k in VERSION_KEY + rest]).select(
-        *ORDER_COLUMNS
-    )
-
-
-def merge_orders(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """The current table with ``incoming`` rows merged in by order id."""
+def latest_versions(orders: DataFrame, *keys: str) -> DataFrame:
+    """One row per key (an order id unless named): the row of the latest export,
+    all columns unchanged."""
+    keys = keys or ("order_id",)
+    version = [col for col in VERSION_KEY if col not in keys]
+    rest = [col for col in ORDER_COLUMNS if col not in (*keys, *version)]
+    latest = F.max(F.struct(*version, *rest)).alias("_latest")
+    return orders.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*ORDER_COLUMNS)
+
+
+def merge_orders(current: DataFrame | None, incoming: DataFrame, *keys: str) -> DataFrame:
+    """The current table with ``incoming`` rows merged in by key."""
     combined = incoming.select(*ORDER_COLUMNS)
     if current is not None:
         combined = current.select(*ORDER_COLUMNS).unionByName(combined)
-    return latest_versions(combined)
+    return latest_versions(combined, *keys)
