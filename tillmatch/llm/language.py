@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,24 +25,58 @@ from tillmatch.llm.samples import distinct_texts
 from tillmatch.llm.words import FOLDED, Run, ranges, runs
 from tillmatch.session import ship_package
 
-# A piece of up to seven bytes fits one number together with its length.
-LONGEST_PIECE = 7
+# Base of the polynomial, modulo 2**64, by which pieces are hashed.
+BASE = 0x9E3779B97F4A7C15
 UNKNOWN = "und"
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
 
 
-def _packed(piece: bytes) -> int:
-    return len(piece) << 56 | int.from_bytes(piece, "big")
+@dataclass(frozen=True)
+class Pieces:
+    """The pieces of a vocabulary, found by hash from their last byte backwards.
 
+    ``endings`` holds the sorted hashes of all endings of all pieces and ``rows``
+    the number of the piece that each one is, or ``count`` for a mere ending.
+    """
 
-def read_pieces(path: str) -> np.ndarray:
-    """Pieces of a rank file (base64 and rank per line) as sorted numbers: all
-    single bytes and, without case, those of up to seven bytes."""
+    endings: np.ndarray
+    rows: np.ndarray
+    count: int
+    longest: int
+
+    def ending_at(self, data: np.ndarray, last: np.ndarray, room: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length: which places of ``last`` end such a piece or ending, and
+        its row. No piece takes more than the ``room`` bytes up to its place."""
+        places, key, power = np.arange(len(last)), np.zeros(len(last), np.uint64), np.ones(1, np.uint64)
+        for length in range(1, self.longest + 1):
+            inside = room[places] >= length
+            places, key = places[inside], key[inside]
+            key = key + (data[last[places] - (length - 1)] + np.uint64(1)) * power
+            power = power * np.uint64(BASE)
+            found = np.minimum(np.searchsorted(self.endings, key), len(self.endings) - 1)
+            hit = self.endings[found] == key
+            places, key = places[hit], key[hit]
+            if not len(places):
+                return
+            yield length, places, self.rows[found[hit]]
+
+
+def read_pieces(path: str) -> Pieces:
+    """All pieces of a rank file (base64 and rank per line) without case and outer
+    spaces, and all single bytes."""
     with open(path, "rb") as f:
         pieces = {base64.b64decode(line.split()[0]).strip(b" ").lower() for line in f if line.strip()}
-    kept = {_packed(p) for p in pieces if 0 < len(p) <= LONGEST_PIECE} | {_packed(bytes([b])) for b in range(256)}
-    return np.array(sorted(kept), np.int64)
+    pieces = sorted((pieces | {bytes([b]) for b in range(256)}) - {b""})
+    rows: dict[int, int] = {}
+    for row, piece in enumerate(pieces):
+        key, power = 0, 1
+        for byte in reversed(piece):
+            key, power = (key + (byte + 1) * power) % 2**64, power * BASE % 2**64
+            rows.setdefault(key, len(pieces))
+        rows[key] = row
+    endings = np.array(sorted(rows), np.uint64)
+    return Pieces(endings, np.array([rows[int(key)] for key in endings]), len(pieces), max(map(len, pieces)))
 
 
 def _distinct_words(run: Run) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,29 +87,26 @@ def _distinct_words(run: Run) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``shares``: for each piece and one more row of zeros, its probability by language."""
+    """``shares``: the probability of each piece by language, and a row of zeros for no piece."""
 
     languages: list[str]
-    pieces: np.ndarray
+    pieces: Pieces
     shares: np.ndarray
 
     def word_scores(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Log-probability of each word in each language."""
-        data = np.concatenate([FOLDED[data], np.zeros(LONGEST_PIECE, np.uint8)]).astype(np.int64)
+        data = FOLDED[data].astype(np.uint64)
         order = np.argsort(starts - ends, kind="stable")  # longest first, so that those left are the first ones
         begin, size = starts[order], (ends - starts)[order]
         k = len(self.languages)
-        recent = [np.ones((len(order), k))]  # sums up to the last seven places
+        recent = [np.ones((len(order), k))]  # sums up to each of the last places
         logs, out = np.zeros(len(order)), np.zeros((len(order), k))
         for at in range(1, int(size[0]) + 1 if len(size) else 0):
             left = int(np.searchsorted(-size, -at, "right"))
-            total, packed = np.zeros((left, k)), np.zeros(left, np.int64)
-            for length, sums in enumerate(reversed(recent), 1):
-                packed |= data[begin[:left] + at - length] << (8 * (length - 1))
-                key = packed | length << 56
-                place = np.minimum(np.searchsorted(self.pieces, key), len(self.pieces) - 1)
-                total += sums[:left] * self.shares[np.where(self.pieces[place] == key, place, len(self.pieces))]
-            recent = [*recent[-LONGEST_PIECE + 1 :], total]
+            total = np.zeros((left, k))
+            for length, places, rows in self.pieces.ending_at(data, begin[:left] + at - 1, np.full(left, at)):
+                total[places] += recent[-length][places] * self.shares[rows]
+            recent = [*recent[-self.pieces.longest + 1 :], total]
             small = np.flatnonzero(total.max(axis=1) < 1e-60)
             if len(small):
                 for sums in recent:
@@ -107,23 +139,18 @@ def train(labelled: DataFrame, path: str, text_col: str = "text", lang_col: str
     rows = distinct_texts(labelled.select(F.col(lang_col).alias("label"), F.col(text_col).alias("text")), sample)
     pieces, texts, langs = read_pieces(path), rows["text"].combine_chunks(), np.array(rows["label"].to_pylist(), object)
     languages = sorted(set(langs))
-    counts = np.zeros((len(pieces), len(languages)))
+    counts = np.zeros((pieces.count + 1, len(languages)))
     for run in runs(texts) if languages else ():
-        data = np.concatenate([FOLDED[run.data], np.zeros(LONGEST_PIECE, np.uint8)]).astype(np.int64)
         sizes = run.ends - run.starts
-        at, left = ranges(run.starts, sizes), np.repeat(run.ends, sizes)
+        last = ranges(run.starts, sizes)
         codes = np.searchsorted(languages, langs[run.first : run.first + len(run)])
         lang = np.repeat(np.repeat(codes, np.diff(run.words)), sizes)
-        packed = np.zeros(len(at), np.int64)
-        for length in range(1, LONGEST_PIECE + 1):
-            inside = at + length <= left
-            at, left, lang, packed = at[inside], left[inside], lang[inside], packed[inside] << 8 | data[at[inside] + length - 1]
-            key = packed | length << 56
-            place = np.minimum(np.searchsorted(pieces, key), len(pieces) - 1)
-            known = pieces[place] == key
-            counts += np.bincount(place[known] * len(languages) + lang[known], minlength=counts.size).reshape(counts.shape)
-    shares = (counts + 0.1) / (counts + 0.1).sum(axis=0)
-    return LanguageModel(languages or [UNKNOWN], pieces, np.vstack([shares if languages else np.ones((len(pieces), 1)), np.zeros((1, max(1, len(languages))))]))
+        room = last - np.repeat(run.starts, sizes) + 1
+        for _, places, rows in pieces.ending_at(FOLDED[run.data].astype(np.uint64), last, room):
+            counts += np.bincount(rows * len(languages) + lang[places], minlength=counts.size).reshape(counts.shape)
+    shares = counts + 0.1 if languages else np.ones((pieces.count + 1, 1))
+    shares[-1] = 0  # an ending that is no piece
+    return LanguageModel(languages or [UNKNOWN], pieces, shares / shares.sum(axis=0))
 
 
 def default_pieces() -> str:
