@@ -4,6 +4,7 @@ lines loaded more than once, and days that late exports reach back into."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from tillmatch.operators.layouts import DELIVERY_ORDER_TYPE
 c = F.col
 
 QUARANTINE_COLUMNS = ["table_name", "source_file", "row_no", "column_name", "value"]
+# Lines that one task counts the copies of.
+LINES_PER_TASK = 250_000
 # Default cutoff of the run whose late rows are looked for.
 DEFAULT_SINCE = dt.datetime(2025, 6, 1)
 
@@ -81,18 +84,17 @@ def quarantine_bad_rows(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def repeated_lines(tables: dict[str, DataFrame]) -> DataFrame:
-    """Export lines (file, line number) loaded more than once, per table."""
-    parts = [
-        df.groupBy("source_file", "row_no")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
-        .where(c("copies") > 1)
-        .select(F.lit(name).alias("table_name"), "source_file", "row_no", "copies")
-        for name, df in tables.items()
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Export lines (file, line number) loaded more than once, per table.
+
+    Nearly all lines differ, so what a task holds grows with its lines. They are
+    dealt to as many tasks as their number asks for.
+    """
+    line = ["table_name", "source_file", "row_no"]
+    parts = [df.select(F.lit(name).alias("table_name"), "source_file", "row_no") for name, df in tables.items()]
+    lines = reduce(DataFrame.unionByName, parts)
+    tasks = lines.count() // LINES_PER_TASK + 1
+    copies = lines.repartition(tasks, *line).groupBy(*line).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
+    return copies.where(c("copies") > 1)
 
 
 def late_store_days(orders: DataFrame, since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
