@@ -86,8 +86,8 @@ def _stacked(sheets: Sequence[Sheet]) -> DataFrame:
     return out
 
 
-def _rendered(stacked: DataFrame, sheets: Sequence[Sheet], piece_rows: int) -> DataFrame:
-    """Stretches of rows of one store, sheet, day and part, each compressed by itself."""
+def _renderer(sheets: Sequence[Sheet], piece_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns sorted rows into stretches of one store, sheet, day and part, each compressed by itself."""
     names, readers = [s.written_columns() for s in sheets], [s.readers() for s in sheets]
 
     def cells_of(sheet: int, cells: str) -> list:
@@ -97,27 +97,39 @@ def _rendered(stacked: DataFrame, sheets: Sequence[Sheet], piece_rows: int) -> D
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, turn, rows = None, 0, []
+        pieces: list[tuple] = []
 
-        def piece() -> pa.RecordBatch:
+        def end_piece() -> None:
             done = packed_rows(rows)
-            store, sheet, day, part = place
-            columns = [[store], [sheet], [day], [part], [turn], [len(rows)], [done.size], [done.crc], [done.data]]
+            pieces.append((*place, turn, len(rows), done.size, done.crc, done.data))
+
+        def handed_over() -> pa.RecordBatch:
             types = [pa.string(), pa.int32(), pa.date32(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(columns, types)], ["store", "sheet", "day", "part", "turn", "rows", "size", "crc", "data"])
+            batch = pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*pieces), types)], ["store", "sheet", "day", "part", "turn", "rows", "size", "crc", "data"])
+            pieces.clear()
+            return batch
 
         for batch in batches:
             for *here, cells in zip(*(batch.column(i).to_pylist() for i in range(5))):
                 if rows and (here != place or len(rows) >= piece_rows):
-                    yield piece()
+                    end_piece()
                     turn, rows = turn + 1 if here == place else 0, []
                 place = here
                 rows.append(cells_of(here[1], cells))
+            # Most pieces hold one day of a store, so they go on together.
+            if pieces:
+                yield handed_over()
         if rows:
-            yield piece()
+            end_piece()
+            yield handed_over()
+
+    return render
 
+
+def _rendered(stacked: DataFrame, sheets: Sequence[Sheet], piece_rows: int) -> DataFrame:
     keys = ["_store", "_sheet", "_day", "_part"]
     ordered = stacked.repartition(*keys).sortWithinPartitions(*keys, "_rank", "_cells")
-    return ordered.select(*keys, "_cells").mapInArrow(render, PIECE_SCHEMA)
+    return ordered.select(*keys, "_cells").mapInArrow(_renderer(sheets, piece_rows), PIECE_SCHEMA)
 
 
 def write_store_workbooks(
