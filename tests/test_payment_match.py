@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -64,3 +64,13 @@ def test_equal_orders_and_payments_pair_in_file_order(spark, tmp_path):
     )
     kept = PM.closest_pairs(edges, str(tmp_path / "passes"))
     assert sorted((r.order.row_no, r.payment.row_no) for r in kept.collect()) == [(i, i) for i in range(4)]
+
+
+def test_pairs_name_lines_by_numbers_in_file_order(spark, tmp_path):
+    """Numbers stand for files and lines while pairs are compared, and sort as they do."""
+    at = datetime(2025, 1, 1, 12)
+    rows = [("s", at.date(), at, str(i), Decimal(5), f"file {i % 7}", i) for i in range(50)]
+    schema = "store string, day date, ts timestamp_ntz, order_id string, amount decimal(18,2), source_file string, row_no long"
+    side = PM._side(spark.createDataFrame(rows + rows[:9], schema), "payment", str(tmp_path))
+    assert dict(side.dtypes)["payment"] == "bigint"
+    assert [r.order_id for r in side.orderBy("payment").collect()] == [r[3] for r in sorted(rows, key=lambda r: r[5:])]

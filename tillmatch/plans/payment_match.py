@@ -8,49 +8,64 @@ The closest pairs are taken first.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmatch.functions.money import HIGH_TOLERANCE, LOW_TOLERANCE, MONEY, pair_variance
+from tillmatch.operators.footers import drop_file_footers
 from tillmatch.plans.tender import TenderInputs, active_export_orders, platform_tenders
 from tillmatch.session import fresh_dir
 
 c = F.col
 
-SLOT_MINUTES = 15
+MOST_MINUTES = 15
+# Width of the price ranges that possible pairs are found by: most orders then fit in one.
+PRICE_RANGE = 4
 SIDE_COLUMNS = ["store", "day", "ts", "order_id", "amount"]
 
 
-def _side(df: DataFrame, key: str) -> DataFrame:
-    """One side with each line once, however often its file was loaded."""
-    return df.select(F.struct("source_file", "row_no").alias(key), *SIDE_COLUMNS).distinct()
+def _side(df: DataFrame, key: str, folder: str) -> DataFrame:
+    """One side with each line once, however often its file was loaded, written to ``folder``.
+
+    Lines are numbered in the order of their files and line numbers, so that a short
+    number stands for both wherever pairs are compared and shuffled.
+    """
+    place = ["source_file", "row_no"]
+    lines = df.repartitionByRange(*place).groupBy(*place).agg(F.collect_set(F.struct(*SIDE_COLUMNS)).alias("line"))
+    numbered = lines.sortWithinPartitions(*place).select(F.monotonically_increasing_id().alias(key), "line")
+    numbered.select(key, F.inline("line")).write.parquet(f"{folder}/{key}")
+    return df.sparkSession.read.parquet(f"{folder}/{key}")
 
 
 def _slot(ts: F.Column) -> F.Column:
-    """Number of the quarter of an hour, free of time zones."""
-    return F.datediff(ts, F.lit("1970-01-01")) * 96 + F.hour(ts) * 4 + F.floor(F.minute(ts) / SLOT_MINUTES)
+    """Number of the hour, free of time zones."""
+    return F.datediff(ts, F.lit("1970-01-01")) * 24 + F.hour(ts)
 
 
 def possible_pairs(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Pairs that fit by store, time and amount, with their ``priority``.
 
-    They are found by equal quarter hours and whole units of money, so a busy
-    store spreads over many keys.
+    They are found by equal hours and price ranges, so a busy store
+    spreads over many keys.
     """
     low, high = (F.lit(t).cast(MONEY) for t in (LOW_TOLERANCE, HIGH_TOLERANCE))
+    price_range = lambda amount: F.floor(amount / PRICE_RANGE).cast("bigint")
     paid = payments.select(
         "payment", "store", c("ts").alias("pos_ts"), c("amount").alias("pos_amount"),
-        _slot(c("ts")).alias("slot"), F.floor("amount").cast("bigint").alias("unit"),
+        _slot(c("ts")).alias("slot"), price_range(c("amount")).alias("range"),
     )
-    slots = F.array(_slot(c("ts")), _slot(c("ts")) + 1)
-    units = F.sequence(F.floor(c("amount") + low).cast("bigint"), F.floor(c("amount") + high).cast("bigint"))
+    longest_wait = F.expr(f"INTERVAL '{MOST_MINUTES}' MINUTE")
+    slots = F.array_distinct(F.array(_slot(c("ts")), _slot(c("ts") + longest_wait)))
+    ranges = F.sequence(price_range(c("amount") + low), price_range(c("amount") + high))
     sold = orders.select(
         "order", "store", c("order_id").alias("platform_order_id"), c("ts").alias("platform_ts"), c("amount").alias("platform_amount"),
-        F.explode(slots).alias("slot"), units.alias("units"),
-    ).withColumn("unit", F.explode("units")).drop("units")
+        F.explode(slots).alias("slot"), ranges.alias("ranges"),
+    ).withColumn("range", F.explode("ranges")).drop("ranges")
     gap, wait = c("pos_amount") - c("platform_amount"), c("pos_ts") - c("platform_ts")
-    in_time = wait.between(F.expr("INTERVAL '0' MINUTE"), F.expr(f"INTERVAL '{SLOT_MINUTES}' MINUTE"))
-    return paid.join(sold, ["store", "slot", "unit"]).where(in_time & gap.between(low, high)).select(
+    in_time = wait.between(F.expr("INTERVAL '0' MINUTE"), longest_wait)
+    return paid.join(sold, ["store", "slot", "range"]).where(in_time & gap.between(low, high)).select(
         "payment", "order", "platform_order_id", "platform_ts", "platform_amount",
         F.struct(F.abs(gap).alias("gap"), wait.alias("wait"), "order", "payment").alias("priority"),
     )
@@ -69,8 +84,8 @@ def closest_pairs(pairs: DataFrame, folder: str) -> DataFrame:
     passes: list[str] = []
     while True:
         marked = (
-            pairs.withColumn("best", F.min("priority").over(of_order))
-            .withColumn("kept", (c("priority") == c("best")) & (c("priority") == F.min("priority").over(of_payment)))
+            pairs.withColumn("best", c("priority") == F.min("priority").over(of_order))
+            .withColumn("kept", c("best") & (c("priority") == F.min("priority").over(of_payment)))
             .withColumn("used", F.max("kept").over(of_payment))
             .withColumn("used", c("used") | F.max("kept").over(of_order))
         )
@@ -83,9 +98,11 @@ def closest_pairs(pairs: DataFrame, folder: str) -> DataFrame:
 
 def match_payments_to_orders(inputs: TenderInputs) -> DataFrame:
     """One row per pair, per payment without an order and per order without a payment."""
-    payments, orders = _side(platform_tenders(inputs), "payment"), _side(active_export_orders(inputs), "order")
-    folder = fresh_dir(payments.sparkSession, "payment-match")
-    pairs = closest_pairs(possible_pairs(payments, orders), folder)
+    folder = fresh_dir(inputs.payments.sparkSession, "payment-match")
+    if not inputs.footers_dropped:
+        inputs = replace(inputs, payments=drop_file_footers(inputs.payments, keep_in_place=True), footers_dropped=True)
+    payments, orders = _side(platform_tenders(inputs), "payment", folder), _side(active_export_orders(inputs), "order", folder)
+    pairs = closest_pairs(possible_pairs(payments, orders), f"{folder}/pairs")
     of_payments = payments.join(pairs, "payment", "left").select(
         F.when(c("order").isNull(), "no_order").otherwise("matched").alias("outcome"), "store", "day",
         c("order_id").alias("pos_order_id"), c("ts").alias("pos_ts"), c("amount").alias("pos_amount"),
